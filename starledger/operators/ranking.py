@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starledger.operators.joins import sized_broadcast
+from starledger.session import shared_dir
 
 OrderSpec = Sequence[Column]
 
@@ -47,13 +48,6 @@ def sort_then_project(df: DataFrame, order: OrderSpec, columns: Sequence[str | C
     return df.orderBy(*order).select(*columns)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def positions_within_groups(df: DataFrame, group: Sequence[str], order: OrderSpec,
                             alias: str = "pos", size_alias: str | None = None,
                             partitions: int | None = None) -> DataFrame:
@@ -65,6 +59,7 @@ def positions_within_groups(df: DataFrame, group: Sequence[str], order: OrderSpe
     same partitioning. With ``size_alias`` the group's row count is added.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(group)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
@@ -79,10 +74,14 @@ def positions_within_groups(df: DataFrame, group: Sequence[str], order: OrderSpe
     blocks = blocks.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     if size_alias:
         blocks = blocks.withColumn(size_alias, F.sum("__n").over(Window.partitionBy(*group)))
-    blocks = sized_broadcast(blocks)
-    cond = (tagged["__pid"] == blocks["__pid"]) & _null_safe_on(tagged, blocks, group)
-    extra = [blocks[size_alias]] if size_alias else []
+    # Renamed copies of the group keys keep the self-join unambiguous.
+    renamed = [f"__g{i}" for i in range(len(group))]
+    blocks = blocks.select("__pid", *[F.col(g).alias(r) for g, r in zip(group, renamed)], "__first", "__offset",
+                           *([size_alias] if size_alias else []))
+    blocks = sized_broadcast(blocks.withColumnRenamed("__pid", "__bpid"))
+    cond = F.col("__pid") == F.col("__bpid")
+    for g, r in zip(group, renamed):
+        cond = cond & F.col(g).eqNullSafe(F.col(r))
     return (tagged.join(blocks, cond, "inner")
-            .select(*[tagged[c] for c in df.columns],
-                    (blocks["__offset"] + tagged["__mid"] - blocks["__first"] + 1).alias(alias),
-                    *extra))
+            .select(*df.columns, (F.col("__offset") + F.col("__mid") - F.col("__first") + 1).alias(alias),
+                    *([size_alias] if size_alias else [])))

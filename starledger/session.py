@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,9 +43,13 @@ def shared_dir(spark: SparkSession) -> str:
         if path:
             spark.sparkContext.setCheckpointDir(path)
             path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # In local mode every task runs on this machine, so a local folder is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starledger-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+            "spark.checkpoint.dir is not set; configure a folder every executor can reach")
     return path.rstrip("/")
 
 
