@@ -27,15 +27,16 @@ def duplicate_sales_rows(sales: DataFrame) -> DataFrame:
     return sets.select(TICKET, ITEM, DATE, STORE, "ss_quantity", NET, "copies")
 
 
-# Money rules in checking order: (name, left side, right side).
+# Money rules in checking order: name, then left side = a <op> b.
 CONSISTENCY_RULES = [
-    ("ext_sales", "ss_ext_sales_price", F.col("ss_quantity") * F.col("ss_sales_price")),
-    ("ext_wholesale", "ss_ext_wholesale_cost", F.col("ss_quantity") * F.col("ss_wholesale_cost")),
-    ("ext_list", "ss_ext_list_price", F.col("ss_quantity") * F.col("ss_list_price")),
-    ("net_paid", "ss_net_paid", F.col("ss_ext_sales_price") - F.col("ss_coupon_amt")),
-    ("net_paid_inc_tax", "ss_net_paid_inc_tax", F.col("ss_net_paid") + F.col("ss_ext_tax")),
-    ("net_profit", "ss_net_profit", F.col("ss_net_paid") - F.col("ss_ext_wholesale_cost")),
+    ("ext_sales", "ss_ext_sales_price", "ss_quantity", "*", "ss_sales_price"),
+    ("ext_wholesale", "ss_ext_wholesale_cost", "ss_quantity", "*", "ss_wholesale_cost"),
+    ("ext_list", "ss_ext_list_price", "ss_quantity", "*", "ss_list_price"),
+    ("net_paid", "ss_net_paid", "ss_ext_sales_price", "-", "ss_coupon_amt"),
+    ("net_paid_inc_tax", "ss_net_paid_inc_tax", "ss_net_paid", "+", "ss_ext_tax"),
+    ("net_profit", "ss_net_profit", "ss_net_paid", "-", "ss_ext_wholesale_cost"),
 ]
+_OPS = {"*": lambda a, b: a * b, "-": lambda a, b: a - b, "+": lambda a, b: a + b}
 
 
 def sales_amount_consistency_check(sales: DataFrame) -> DataFrame:
@@ -43,10 +44,11 @@ def sales_amount_consistency_check(sales: DataFrame) -> DataFrame:
 
     A rule is checked only when all its operands are present, in exact decimals.
     """
-    broken = [F.coalesce(F.col(lhs) != rhs, F.lit(False)) for _, lhs, rhs in CONSISTENCY_RULES]
+    broken = [F.coalesce(F.col(lhs) != _OPS[op](F.col(a), F.col(b)), F.lit(False))
+              for _, lhs, a, op, b in CONSISTENCY_RULES]
     first = F.when(broken[0], F.lit(CONSISTENCY_RULES[0][0]))
-    for (name, _, _), flag in zip(CONSISTENCY_RULES[1:], broken[1:]):
-        first = first.when(flag, F.lit(name))
+    for rule, flag in zip(CONSISTENCY_RULES[1:], broken[1:]):
+        first = first.when(flag, F.lit(rule[0]))
     count = sum((flag.cast("int") for flag in broken[1:]), broken[0].cast("int"))
     out = sales.select(TICKET, ITEM, first.alias("rule"), count.cast("int").alias("broken"))
     return out.where(F.col("broken") > 0)
