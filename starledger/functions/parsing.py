@@ -124,3 +124,24 @@ def first_bad_field_sql(fields: str, dtypes: list[T.DataType]) -> str:
         f"WHEN {sql_literal(k)} THEN ({v})" for k, v in checks.items()) + " ELSE true END"
     bad = f"({present_field_sql(f)} AND NOT coalesce({valid}, false))"
     return f"array_position(transform(sequence(1, {len(dtypes)}), i -> {bad}), true)"
+
+
+# Shapes a field may take on a line that certainly has no defect. Integers
+# are limited to lengths that always fit their type, so longer ones take the
+# exact per-field check.
+_CLEAN_FIELD = {
+    "int": r"(?:|\\N| *-?[0-9]{1,9} *)",
+    "bigint": r"(?:|\\N| *-?[0-9]{1,18} *)",
+    "money": r"(?:|\\N| *-?[0-9]{1,5}(?:\.[0-9]{1,2})? *)",
+    "rate": r"(?:|\\N| *-?[0-9]{1,3}(?:\.[0-9]{1,2})? *)",
+    "text": r"[^|]*",
+}
+
+
+def clean_line_pattern(dtypes: list[T.DataType]) -> str | None:
+    """One regex matching prepared lines whose every field is valid, or None
+    when the layout has fields a regex cannot prove valid (dates)."""
+    kinds = [_kind(t) for t in dtypes]
+    if any(k not in _CLEAN_FIELD for k in kinds):
+        return None
+    return r"\A" + r"\|".join(_CLEAN_FIELD[k] for k in kinds) + r"\z"

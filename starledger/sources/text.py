@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from starledger.functions.parsing import (
     blank_line_sql,
+    clean_line_pattern,
     field_at_sql,
     fields_sql,
     prepared_line_sql,
@@ -25,13 +26,15 @@ from starledger.schema import SALES_COLUMNS, STORE_COLUMNS
 
 SALES_HEADER_FIRST_FIELD = "ss_sold_date_sk"
 _FIELDS = "__fields"
+_PREPARED = "__prepared"
 
 
 def _with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Drop blank lines and attach the split fields of the prepared line."""
+    """Drop blank lines and attach the prepared line and its split fields."""
     return (lines
             .where(~F.expr(blank_line_sql(line_col)))
-            .withColumn(_FIELDS, F.expr(fields_sql(prepared_line_sql(line_col)))))
+            .withColumn(_PREPARED, F.expr(prepared_line_sql(line_col)))
+            .withColumn(_FIELDS, F.expr(fields_sql(_PREPARED))))
 
 
 def _drop_sales_headers(df: DataFrame) -> DataFrame:
@@ -58,12 +61,19 @@ def _defect_reason(columns: list[tuple[str, T.DataType]]) -> Column:
     """'field_count' for a wrong field count, else 'bad_value:<first bad column>'.
 
     A field is bad when it is present, neither empty nor the NULL marker, and
-    not a valid value of its column's type.
+    not a valid value of its column's type. Most lines are proven clean by
+    one whole-line pattern; only the others get the per-field check.
     """
     names = F.array(*[F.lit(n) for n, _ in columns])
-    first_bad = F.expr(first_bad_field_sql(_FIELDS, [t for _, t in columns]))
-    return (F.when(F.size(F.col(_FIELDS)) != len(columns), F.lit("field_count"))
-            .when(first_bad > 0, F.concat(F.lit("bad_value:"), F.element_at(names, first_bad.cast("int")))))
+    dtypes = [t for _, t in columns]
+    first_bad = F.expr(first_bad_field_sql(_FIELDS, dtypes))
+    reason = (F.when(F.size(F.col(_FIELDS)) != len(columns), F.lit("field_count"))
+              .when(first_bad > 0, F.concat(F.lit("bad_value:"), F.element_at(names, first_bad.cast("int")))))
+    pattern = clean_line_pattern(dtypes)
+    if pattern is None:
+        return reason
+    clean = F.col(_PREPARED).rlike(pattern)
+    return F.when(clean, F.lit(None).cast("string")).otherwise(reason)
 
 
 def _classify(df: DataFrame, columns: list[tuple[str, T.DataType]], keep: tuple[str, ...]) -> DataFrame:
