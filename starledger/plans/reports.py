@@ -67,7 +67,11 @@ def least_sold_items_in_top_stores(sales: DataFrame, m: int = D.M, n: int = D.N,
     store_totals = units.groupBy(STORE).agg(F.sum("units").alias("store_total"))
     top = (top_k(store_totals, [F.col("store_total").desc_nulls_last(), F.col(STORE).asc_nulls_first()], n)
            .where(F.col(STORE).isNotNull()))
-    chosen = units.join(F.broadcast(top), STORE, "inner")
+    # A NULL-safe condition keeps Spark from adding an IS NOT NULL filter to the
+    # unit totals, so both uses share one scan and one shuffle (exchange reuse).
+    top = top.withColumnRenamed(STORE, "__top_store")
+    chosen = (units.join(F.broadcast(top), units[STORE].eqNullSafe(top["__top_store"]), "inner")
+              .drop("__top_store"))
     kept = bottom_m_per_group(chosen, [STORE], [F.col("units").asc_nulls_first(), F.col(ITEM).asc_nulls_first()],
                               m, alias="item_rank")
     return (kept.orderBy(F.col("store_total").desc_nulls_last(), F.col(STORE).asc(),
