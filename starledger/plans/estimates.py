@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from starledger.operators.filters import date_range
 from starledger.operators.ranking import positions_within_groups
@@ -24,6 +25,8 @@ CUSTOMER, NET = "ss_customer_sk", "ss_net_paid"
 DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Below this many tickets a store's quantiles are taken exactly (one rank exceeds 1% of n).
+SKETCH_MIN_TICKETS = 200
 
 
 def ticket_values(sales: DataFrame, start: int | None = None, end: int | None = None) -> DataFrame:
@@ -69,13 +72,31 @@ def approx_distinct_customers_per_day(sales: DataFrame) -> DataFrame:
                                   F.count(F.lit(1)).alias("lines"))
 
 
-def approx_ticket_value_quantiles_per_store(sales: DataFrame) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile of ticket value per store, exact ticket counts."""
+def approx_ticket_value_quantiles_per_store(sales: DataFrame,
+                                            probs: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile of ticket value per store, exact ticket counts.
+
+    The returned value's rank is within 1% of n of p * n. Stores with many
+    tickets use the mergeable quantile sketch (rank error below
+    n / QUANTILE_ACCURACY plus one); stores with fewer than
+    SKETCH_MIN_TICKETS tickets, where one rank is more than 1% of n, take the
+    exact nearest rank from a window over at most that many rows.
+    """
+    names = [f"q{round(p * 100)}" for p in probs]
     values = ticket_values(sales).withColumn("value", F.col("value").cast("double"))
-    q = F.percentile_approx("value", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    out = values.groupBy(STORE).agg(F.count(F.lit(1)).alias("tickets"), q.alias("__q"))
-    return out.select(STORE, "tickets", F.col("__q")[0].alias("q50"), F.col("__q")[1].alias("q90"),
-                      F.col("__q")[2].alias("q99"))
+    counts = values.groupBy(STORE).agg(F.count(F.lit(1)).alias("tickets"))
+    sized = values.join(counts, STORE)
+    big = sized.where(F.col("tickets") >= SKETCH_MIN_TICKETS)
+    q = F.percentile_approx("value", list(probs), QUANTILE_ACCURACY)
+    sketched = big.groupBy(STORE).agg(F.first("tickets").alias("tickets"), q.alias("__q")).select(
+        STORE, "tickets", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
+    small = sized.where(F.col("tickets") < SKETCH_MIN_TICKETS)
+    ranked = small.withColumn("__r", F.row_number().over(Window.partitionBy(STORE).orderBy("value")))
+    nearest = [F.least(F.greatest(F.floor(F.lit(p) * F.col("tickets") + 0.5), F.lit(1)), F.col("tickets"))
+               for p in probs]
+    exact = ranked.groupBy(STORE).agg(F.first("tickets").alias("tickets"), *[
+        F.max(F.when(F.col("__r") == r, F.col("value"))).alias(n) for r, n in zip(nearest, names)])
+    return sketched.unionByName(exact)
 
 
 def heavy_hitter_items(sales: DataFrame, phi: float = D.PHI) -> DataFrame:
