@@ -63,7 +63,11 @@ def positions_within_groups(df: DataFrame, group: Sequence[str], order: OrderSpe
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(group)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    tagged = (df.repartitionByRange(n, *keys)
+    # A random last key lets the range split spread rows tied on every key
+    # (one hot group with one repeated value) over several partitions; tied
+    # rows are interchangeable, and the checkpoint below freezes the order.
+    spread = keys + [F.rand(17)]
+    tagged = (df.repartitionByRange(n, *spread)
               .sortWithinPartitions(*keys)
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id())
