@@ -1,4 +1,4 @@
-"""Standard parameters of the reports (the values the original jobs were run with)."""
+"""Standard parameters of the reports and jobs."""
 
 # Inclusive day-key range of the store reports: 1998-11-28 .. 2001-12-24.
 REPORT_START, REPORT_END = 2451146, 2452268

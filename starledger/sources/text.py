@@ -138,14 +138,15 @@ def good_store_rows(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "lin
 def scan_positional(lines: DataFrame, fields: Mapping[str, tuple[int, T.DataType]],
                     skip_sales_headers: bool = True,
                     keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
-    """Chosen fields by 1-based position, typed; other fields are never checked."""
+    """Chosen fields by 1-based position, typed; other fields are never checked,
+    so a bad value elsewhere on the line does not affect the row."""
     df = prepared_sales_lines(lines) if skip_sales_headers else prepared_store_lines(lines)
     cols = [F.expr(typed_field_sql(field_at_sql(_FIELDS, pos), dtype)).alias(name)
             for name, (pos, dtype) in fields.items()]
     return df.select(*_lineage(df, keep), *cols)
 
 
-# The fields the hand-written sales jobs pick by position.
+# The sales fields the store reports read, by position.
 SALES_REPORT_FIELDS = {
     "ss_sold_date_sk": (1, T.IntegerType()),
     "ss_item_sk": (3, T.LongType()),
@@ -155,7 +156,7 @@ SALES_REPORT_FIELDS = {
     "ss_net_paid_inc_tax": (22, T.DecimalType(7, 2)),
 }
 
-# The fields the hand-written join jobs pick from the store file.
+# The store fields the join reports read, by position: key and floor space.
 STORE_LOOKUP_FIELDS = {
     "s_store_sk": (1, T.LongType()),
     "s_floor_space": (8, T.IntegerType()),
