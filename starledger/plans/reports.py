@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.columns import label_key
 from starledger.operators.filters import check_limit, date_range, drop_incomplete
-from starledger.operators.joins import one_attribute_per_key, sized_broadcast
+from starledger.operators.joins import BROADCAST_ROW_LIMIT, one_attribute_per_key, sized_broadcast
 from starledger.operators.ranking import bottom_m_per_group, top_k
 from starledger.plans import defaults as D
 from starledger.sources import tables
@@ -70,7 +70,9 @@ def least_sold_items_in_top_stores(sales: DataFrame, m: int = D.M, n: int = D.N,
     # A NULL-safe condition keeps Spark from adding an IS NOT NULL filter to the
     # unit totals, so both uses share one scan and one shuffle (exchange reuse).
     top = top.withColumnRenamed(STORE, "__top_store")
-    chosen = (units.join(F.broadcast(top), units[STORE].eqNullSafe(top["__top_store"]), "inner")
+    # The chosen stores are at most n rows: replicate them unless n itself is huge.
+    top = F.broadcast(top) if n <= BROADCAST_ROW_LIMIT else top
+    chosen = (units.join(top, units[STORE].eqNullSafe(top["__top_store"]), "inner")
               .drop("__top_store"))
     kept = bottom_m_per_group(chosen, [STORE], [F.col("units").asc_nulls_first(), F.col(ITEM).asc_nulls_first()],
                               m, alias="item_rank")
