@@ -29,17 +29,32 @@ _FIELDS = "__fields"
 _PREPARED = "__prepared"
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a line input with fewer splits than the cluster has cores.
+
+    Typing is CPU work per line; a few large delivered files would otherwise
+    leave most cores idle. Inputs that already have enough splits (any large
+    load) are returned unchanged, so no shuffle is added at scale.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def _with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Drop blank lines and attach the prepared line and its split fields."""
-    return (lines
+    return (spread_lines(lines)
             .where(~F.expr(blank_line_sql(line_col)))
             .withColumn(_PREPARED, F.expr(prepared_line_sql(line_col)))
             .withColumn(_FIELDS, F.expr(fields_sql(_PREPARED))))
 
 
 def _drop_sales_headers(df: DataFrame) -> DataFrame:
-    first = F.expr(f"trim({field_at_sql(_FIELDS, 1)})")
-    return df.where(first.isNull() | (first != F.lit(SALES_HEADER_FIRST_FIELD)))
+    first = F.trim(F.substring_index(F.col(_PREPARED), "|", 1))
+    return df.where(first != F.lit(SALES_HEADER_FIRST_FIELD))
 
 
 def prepared_sales_lines(lines: DataFrame) -> DataFrame:
