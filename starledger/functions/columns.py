@@ -22,6 +22,18 @@ def money_text(c: str | Column) -> Column:
     return _col(c).cast("decimal(38,2)").cast("string")
 
 
+def format_money(df, column: str):
+    """``df`` with ``column`` rendered as money text."""
+    return df.withColumn(column, money_text(column))
+
+
+def explode_ranked(df, array_column: str, pos_alias: str = "pos", value_alias: str = "value"):
+    """One row per element of an ordered list, keeping its 1-based position."""
+    others = [c for c in df.columns if c != array_column]
+    exploded = df.select(*others, F.posexplode(array_column).alias(pos_alias, value_alias))
+    return exploded.withColumn(pos_alias, F.col(pos_alias) + 1)
+
+
 def day_key_to_date(c: str | Column) -> Column:
     """Calendar date of a Julian day key (2440588 is 1970-01-01)."""
     return F.date_from_unix_date(_col(c) - F.lit(JULIAN_EPOCH_OFFSET))

@@ -46,4 +46,7 @@ def collect_smallest(df: DataFrame, group: str, item: str, measure: str, m: int,
                 .agg(F.sort_array(F.collect_list(F.struct(F.col(measure).alias("units"),
                                                           F.col(item).alias("item")))).alias(list_alias)))
     totals = df.groupBy(group).agg(F.sum(measure).alias(total_alias))
-    return totals.join(smallest, group, "inner").select(group, total_alias, list_alias)
+    lists = smallest.withColumnRenamed(group, "__group")
+    # NULL-safe: a NULL group is a group like any other.
+    joined = totals.join(lists, totals[group].eqNullSafe(lists["__group"]), "inner")
+    return joined.select(group, total_alias, list_alias)

@@ -8,7 +8,7 @@ a shuffle join to a broadcast at run time from measured sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count a side may have to be replicated to every task.
@@ -51,7 +51,8 @@ def join_shuffle_preserving_dim(totals: DataFrame, dim: DataFrame, key: str, dim
     """Sort-merge join keeping every dimension key: keys without totals get ``zero``."""
     lookup = one_attribute_per_key(dim, dim_key, attr)
     joined = lookup.join(totals.hint("merge"), lookup[dim_key] == totals[key], "left")
-    return joined.select(lookup[dim_key].alias(key), F.coalesce(totals[measure], F.lit(zero)).alias(measure),
+    fill = zero if isinstance(zero, Column) else F.lit(zero)
+    return joined.select(lookup[dim_key].alias(key), F.coalesce(totals[measure], fill).alias(measure),
                          lookup[attr])
 
 

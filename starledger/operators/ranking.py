@@ -38,11 +38,26 @@ def bottom_m_per_group(df: DataFrame, group: Sequence[str], order: OrderSpec, m:
     return rank_within_group(df, group, order, alias).where(F.col(alias) <= F.lit(m))
 
 
-def top_k(df: DataFrame, order: OrderSpec, k: int) -> DataFrame:
+def first_k(df: DataFrame, order: OrderSpec, k: int) -> DataFrame:
     """The first ``k`` rows by ``order``: a per-task bounded top-k, then one merge."""
     return df.orderBy(*order).limit(k)
 
 
+def top_k(df: DataFrame, measure: str, k: int, key: str) -> DataFrame:
+    """The ``k`` rows with the largest ``measure`` (NULL last), ties by ``key`` ascending."""
+    return first_k(df, [F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_first()], k)
+
+
+def bottom_k(df: DataFrame, measure: str, k: int, key: str) -> DataFrame:
+    """The ``k`` rows with the smallest ``measure`` (NULL first), ties by ``key`` ascending."""
+    return first_k(df, [F.col(measure).asc_nulls_first(), F.col(key).asc_nulls_first()], k)
+
+
+def top_k_multi(df: DataFrame, order: OrderSpec, k: int) -> DataFrame:
+    """Top ``k`` by several sort keys, e.g. revenue then floor space, then a key."""
+    return first_k(df, order, k)
+
+
 def sort_then_project(df: DataFrame, order: OrderSpec, columns: Sequence[str | Column]) -> DataFrame:
     """Full sort on columns that may be left out of the result."""
     return df.orderBy(*order).select(*columns)

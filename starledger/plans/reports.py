@@ -20,10 +20,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.columns import label_key
+from starledger.functions.columns import explode_ranked, label_key
+from starledger.operators.aggregates import collect_smallest
 from starledger.operators.filters import check_limit, date_range, drop_incomplete
-from starledger.operators.joins import BROADCAST_ROW_LIMIT, one_attribute_per_key, sized_broadcast
-from starledger.operators.ranking import bottom_m_per_group, top_k
+from starledger.operators.joins import (
+    BROADCAST_ROW_LIMIT,
+    join_broadcast_lookup,
+    join_shuffle_preserving_dim,
+    sized_broadcast,
+)
+from starledger.operators.ranking import bottom_k, bottom_m_per_group, top_k, top_k_multi
 from starledger.plans import defaults as D
 from starledger.sources import tables
 
@@ -43,7 +49,7 @@ def bottom_stores_by_revenue(sales: DataFrame, k: int = D.K, start: int = D.REPO
     """The k stores with the lowest net paid (NULL first), ties by store key."""
     k = check_limit(k, "k")
     totals = store_net_totals(sales, start, end)
-    lowest = top_k(totals, [F.col("net").asc_nulls_first(), F.col(STORE).asc()], k)
+    lowest = bottom_k(totals, "net", k, STORE)
     return lowest.select(label_key(STORE).alias("store"), "net")
 
 
@@ -65,7 +71,7 @@ def least_sold_items_in_top_stores(sales: DataFrame, m: int = D.M, n: int = D.N,
     units = (sales.where(date_range(DATE, start, end))
              .groupBy(STORE, ITEM).agg(F.sum(F.col(QTY).cast("bigint")).alias("units")))
     store_totals = units.groupBy(STORE).agg(F.sum("units").alias("store_total"))
-    top = (top_k(store_totals, [F.col("store_total").desc_nulls_last(), F.col(STORE).asc_nulls_first()], n)
+    top = (top_k(store_totals, "store_total", n, STORE)
            .where(F.col(STORE).isNotNull()))
     # A NULL-safe condition keeps Spark from adding an IS NOT NULL filter to the
     # unit totals, so both uses share one scan and one shuffle (exchange reuse).
@@ -82,6 +88,25 @@ def least_sold_items_in_top_stores(sales: DataFrame, m: int = D.M, n: int = D.N,
                     F.col("units").alias("quantity")))
 
 
+def least_sold_items_in_top_stores_by_lists(sales: DataFrame, m: int = D.M, n: int = D.N,
+                                            start: int = D.REPORT_START, end: int = D.REPORT_END) -> DataFrame:
+    """The same report built from per-store lists: each store's total and its m
+    smallest (units, item) pairs in one row, the n largest stores, then one
+    row per list entry. Gives the same rows as ``least_sold_items_in_top_stores``.
+    """
+    m, n = check_limit(m, "m"), check_limit(n, "n")
+    units = (sales.where(date_range(DATE, start, end))
+             .groupBy(STORE, ITEM).agg(F.sum(F.col(QTY).cast("bigint")).alias("units")))
+    if m == 0:
+        return least_sold_items_in_top_stores(sales, m, n, start, end)
+    lists = collect_smallest(units, STORE, ITEM, "units", m, total_alias="store_total", list_alias="smallest")
+    top = top_k(lists, "store_total", n, STORE).where(F.col(STORE).isNotNull())
+    rows = explode_ranked(top, "smallest", "item_rank", "entry")
+    return (rows.orderBy(F.col("store_total").desc_nulls_last(), F.col(STORE).asc(), F.col("item_rank"))
+            .select(label_key(STORE).alias("store"), label_key(ITEM, F.col("entry.item")).alias("item"),
+                    F.col("entry.units").alias("quantity")))
+
+
 def least_sold_items_in_top_stores_complete_rows(sales: DataFrame, m: int = D.M, n: int = D.N,
                                                  start: int = D.REPORT_START, end: int = D.REPORT_END) -> DataFrame:
     """As ``least_sold_items_in_top_stores`` after dropping rows missing date, store, item or quantity."""
@@ -94,7 +119,7 @@ def top_days_by_revenue(sales: DataFrame, k: int = D.K, start: int = D.DAYS_STAR
     k = check_limit(k, "k")
     days = (sales.where(date_range(DATE, start, end))
             .groupBy(DATE).agg(F.sum(NET_TAX).alias("tax_sum")))
-    best = top_k(days, [F.col("tax_sum").desc_nulls_last(), F.col(DATE).asc()], k)
+    best = top_k(days, "tax_sum", k, DATE)
     return best.select(label_key(DATE).alias("day"), "tax_sum")
 
 
@@ -111,7 +136,7 @@ def top_stores_with_floor_space(sales: DataFrame, stores: DataFrame, k: int = D.
     dim = sized_broadcast(stores.select(F.col("s_store_sk"), F.col(FLOOR)))
     joined = totals.join(dim, totals[STORE] == dim["s_store_sk"], "inner")
     groups = joined.groupBy(STORE, FLOOR).agg(F.sum("net").cast("decimal(17,2)").alias("net"))
-    return top_k(groups, [F.col("net").desc_nulls_last(), F.col(FLOOR).desc_nulls_last(), F.col(STORE).asc()], k)
+    return top_k_multi(groups, [F.col("net").desc_nulls_last(), F.col(FLOOR).desc_nulls_last(), F.col(STORE).asc()], k)
 
 
 def _complete_store_totals(sales: DataFrame, start: int, end: int) -> DataFrame:
@@ -128,9 +153,8 @@ def top_stores_with_floor_lookup(sales: DataFrame, stores: DataFrame, k: int = D
     """
     k = check_limit(k, "k")
     totals = _complete_store_totals(sales, start, end)
-    lookup = sized_broadcast(one_attribute_per_key(stores, "s_store_sk", FLOOR))
-    joined = totals.join(lookup, totals[STORE] == lookup["s_store_sk"], "inner").select(STORE, FLOOR, "net")
-    return top_k(joined, [F.col("net").desc(), F.col(FLOOR).desc(), F.col(STORE).asc()], k)
+    joined = join_broadcast_lookup(totals, stores, STORE, "s_store_sk", FLOOR).select(STORE, FLOOR, "net")
+    return top_k_multi(joined, [F.col("net").desc(), F.col(FLOOR).desc(), F.col(STORE).asc()], k)
 
 
 def top_stores_keep_unsold(sales: DataFrame, stores: DataFrame, k: int = D.K,
@@ -142,12 +166,9 @@ def top_stores_keep_unsold(sales: DataFrame, stores: DataFrame, k: int = D.K,
     """
     k = check_limit(k, "k")
     totals = _complete_store_totals(sales, start, end)
-    lookup = one_attribute_per_key(stores, "s_store_sk", FLOOR)
-    joined = lookup.join(totals.hint("merge"), lookup["s_store_sk"] == totals[STORE], "left")
     zero = F.lit(Decimal("0.00")).cast("decimal(17,2)")
-    rows = joined.select(lookup["s_store_sk"].alias(STORE), F.coalesce(totals["net"], zero).alias("net"),
-                         lookup[FLOOR])
-    return top_k(rows, [F.col("net").desc(), F.col(FLOOR).desc(), F.col(STORE).asc()], k)
+    rows = join_shuffle_preserving_dim(totals, stores, STORE, "s_store_sk", FLOOR, "net", zero)
+    return top_k_multi(rows, [F.col("net").desc(), F.col(FLOOR).desc(), F.col(STORE).asc()], k)
 
 
 # -- runners over a dataset folder ------------------------------------------

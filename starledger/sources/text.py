@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -186,3 +186,23 @@ def scan_sales_positional(lines: DataFrame,
 def scan_store_positional(lines: DataFrame,
                           fields: Mapping[str, tuple[int, T.DataType]] | None = None) -> DataFrame:
     return scan_positional(lines, fields or STORE_LOOKUP_FIELDS, skip_sales_headers=False)
+
+
+def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of delivered text files (a file, folder or glob): ``file_name`` and ``line``.
+
+    Text files carry no line numbers; the file path is taken from the scan's
+    file metadata.
+    """
+    raw = spark.read.text(path)
+    return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+
+
+def scan_delimited(spark: SparkSession, path: str, layout: str = "store_sales") -> DataFrame:
+    """Delivered pipe-delimited files typed by the fixed ``store_sales`` or ``store`` schema."""
+    lines = read_delivered_lines(spark, path)
+    if layout == "store_sales":
+        return parse_sales_lines(lines, keep=("file_name",))
+    if layout == "store":
+        return parse_store_lines(lines, keep=("file_name",))
+    raise ValueError(f"unknown layout {layout!r}")

@@ -101,3 +101,22 @@ def test_floor_lookup_and_keep_unsold(spark):
     assert unsold == [(2, D("4.00"), 300), (1, D("4.00"), 100), (3, D("0.00"), 50)]
     reversed_range = rows(reports.top_stores_keep_unsold(sales, stores, k=10, start=20, end=1))
     assert reversed_range == [(2, D("0.00"), 300), (1, D("0.00"), 100), (3, D("0.00"), 50)]
+
+
+def test_both_forms_of_least_sold_items_agree(spark, odd_dir):
+    from starledger.sources import tables
+    sales = tables.store_sales(spark, odd_dir)
+    for m, n in ((3, 2), (1, 5), (4, 1)):
+        a = rows(reports.least_sold_items_in_top_stores(sales, m, n, 2451146, 2452268))
+        b = rows(reports.least_sold_items_in_top_stores_by_lists(sales, m, n, 2451146, 2452268))
+        assert a == b
+
+
+def test_both_forms_agree_with_null_groups(spark):
+    sales = sales_rows(spark, [
+        sale(10, None, "1", item=1, qty=100), sale(10, 7, "1", item=5, qty=10), sale(10, 7, "1", item=6, qty=10),
+        sale(10, 7, "1", item=None, qty=3), sale(10, 7, "1", item=8, qty=None), sale(10, 8, "1", item=1, qty=5),
+    ])
+    for m, n in ((3, 2), (2, 3), (5, 1)):
+        assert rows(reports.least_sold_items_in_top_stores(sales, m, n, 1, 20)) == \
+            rows(reports.least_sold_items_in_top_stores_by_lists(sales, m, n, 1, 20))

@@ -93,3 +93,20 @@ def test_report_job_matches_typed_report(spark, sf_small):
                                                 fresh_path(spark, "days"))
     typed = reports.top_days_by_revenue(text.parse_sales_lines(tables.store_sales_text(spark, sf_small)))
     assert [tuple(r) for r in from_text.collect()] == [tuple(r) for r in typed.collect()]
+
+
+def test_scan_delimited_files_round_trip(spark, sf_small):
+    lines = tables.store_sales_text(spark, sf_small)
+    path = fresh_path(spark, "sales_files")
+    lines.select("line").write.text(path)
+    scanned = text.scan_delimited(spark, path, "store_sales").drop("file_name")
+    parsed = text.parse_sales_lines(lines).drop("file_name", "line_no")
+    assert scanned.exceptAll(parsed).count() == 0 and parsed.exceptAll(scanned).count() == 0
+    stores = text.scan_delimited(spark, fresh_store_files(spark, sf_small), "store")
+    assert stores.count() == text.parse_store_lines(tables.store_text(spark, sf_small)).count()
+
+
+def fresh_store_files(spark, base):
+    path = fresh_path(spark, "store_files")
+    tables.store_text(spark, base).select("line").write.text(path)
+    return path
