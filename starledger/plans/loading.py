@@ -11,32 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.schema import SALES_NAMES, STORE_NAMES
-from starledger.session import fresh_path, shared_dir
+from starledger.session import fresh_path
+from starledger.sources.publish import child_names, path_exists, write_once
 from starledger.sources import sinks, tables, text
 
 LINEAGE = ["file_name", "line_no", "arrived_at"]
 
 
+def _loaded_files(spark: SparkSession, path: str) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).select("file_name").distinct()
+
+
 def load_store_sales_from_text(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Load raw sales lines into a typed table and a quarantine table; return the loaded rows.
 
-    Both tables are partitioned by arrival day and written with dynamic
-    partition overwrite, so re-running on the same files replaces exactly the
-    days they cover: the result is neither doubled nor missing rows.
+    Loading appends whole delivered files: a file already present in a table
+    is skipped for that table, so re-running on the same files leaves both
+    tables as they are (neither doubled nor missing rows) and nothing is ever
+    overwritten. Both tables are partitioned by arrival day.
     """
     spark = lines.sparkSession
     classified = text.classify_sales_lines(lines).withColumn("arrival_day", F.to_date("arrived_at"))
     good = classified.where(F.col("defect").isNull()).select(*LINEAGE, *SALES_NAMES, "arrival_day")
     bad = (classified.where(F.col("defect").isNotNull())
            .select("file_name", "line_no", "line", F.col("defect").alias("reason"), "arrival_day"))
-    conf_key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf_key)
-    spark.conf.set(conf_key, "dynamic")
-    try:
-        good.write.mode("overwrite").partitionBy("arrival_day").parquet(table_path)
-        bad.write.mode("overwrite").partitionBy("arrival_day").parquet(quarantine_path)
-    finally:
-        spark.conf.set(conf_key, previous)
+    for rows, path in ((good, table_path), (bad, quarantine_path)):
+        seen = _loaded_files(spark, path)
+        if seen is not None:
+            rows = rows.join(seen, "file_name", "left_anti")
+        rows.write.mode("append").partitionBy("arrival_day").parquet(path)
     return spark.read.parquet(table_path).select(*LINEAGE, *SALES_NAMES)
 
 
@@ -69,17 +74,34 @@ def merge_store_changes(stores: DataFrame, store_lines: DataFrame) -> DataFrame:
     return kept.unionByName(winners)
 
 
-def merge_store_changes_into(spark: SparkSession, table_path: str, store_lines: DataFrame) -> DataFrame:
-    """Apply ``merge_store_changes`` to the table at ``table_path`` in place.
+def current_version(spark: SparkSession, table_root: str) -> int | None:
+    """Number of the newest ``version=<n>`` folder of a versioned table, None if there is none."""
+    versions = [int(n.split("=", 1)[1]) for n in child_names(spark, table_root)
+                if n.startswith("version=") and n.split("=", 1)[1].isdigit()]
+    return max(versions) if versions else None
+
+
+def read_versioned(spark: SparkSession, table_root: str) -> DataFrame:
+    """The newest version of a versioned table."""
+    version = current_version(spark, table_root)
+    if version is None:
+        raise FileNotFoundError(f"no version folder below {table_root}")
+    return spark.read.parquet(f"{table_root.rstrip('/')}/version={version}")
+
+
+def merge_store_changes_into(spark: SparkSession, table_root: str, store_lines: DataFrame) -> DataFrame:
+    """Apply ``merge_store_changes`` to the versioned store table at ``table_root``.
 
-    The merged rows are checkpointed to the shared folder first, so the
-    overwrite never reads the files it replaces. Re-running with the same
-    lines leaves the table unchanged.
+    The merged rows are published as the next ``version=<n>`` folder, which
+    replaces the previous version for readers; older versions stay untouched.
+    Re-running with the same lines publishes a version with the same rows.
     """
-    shared_dir(spark)
-    merged = merge_store_changes(spark.read.parquet(table_path), store_lines).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    version = current_version(spark, table_root)
+    if version is None:
+        raise FileNotFoundError(f"no version folder below {table_root}")
+    merged = merge_store_changes(read_versioned(spark, table_root), store_lines)
+    write_once(merged, f"{table_root.rstrip('/')}/version={version + 1}")
+    return read_versioned(spark, table_root)
 
 
 # -- runners over a dataset folder ------------------------------------------

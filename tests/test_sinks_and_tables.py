@@ -64,18 +64,24 @@ def test_load_is_idempotent(spark, sf_small):
     once = loading.load_store_sales_from_text(lines, f"{root}/t", f"{root}/q").count()
     twice = loading.load_store_sales_from_text(lines, f"{root}/t", f"{root}/q").count()
     assert once == twice == text.good_sales_rows(lines).count()
+    # A later delivery adds only its own file.
+    extra = lines.limit(5).withColumn("file_name", F.lit("later.dat"))
+    grown = loading.load_store_sales_from_text(extra, f"{root}/t", f"{root}/q").count()
+    assert grown == once + text.good_sales_rows(extra).count()
     assert spark.read.parquet(f"{root}/q").count() == text.quarantine_bad_sales_lines(lines).count()
 
 
 def test_merge_store_changes_is_idempotent(spark, odd_dir):
-    path = fresh_path(spark, "stores")
-    tables.stores(spark, odd_dir).write.parquet(path)
+    root = fresh_path(spark, "stores")
+    tables.stores(spark, odd_dir).write.parquet(f"{root}/version=0")
     lines = tables.store_text(spark, odd_dir)
-    first = sorted(map(tuple, loading.merge_store_changes_into(spark, path, lines).collect()), key=repr)
-    second = sorted(map(tuple, loading.merge_store_changes_into(spark, path, lines).collect()), key=repr)
+    first = sorted(map(tuple, loading.merge_store_changes_into(spark, root, lines).collect()), key=repr)
+    second = sorted(map(tuple, loading.merge_store_changes_into(spark, root, lines).collect()), key=repr)
     assert first == second
+    assert loading.current_version(spark, root) == 2
+    assert spark.read.parquet(f"{root}/version=0").count() == tables.stores(spark, odd_dir).count()
     incoming = text.good_store_rows(lines).where(F.col("s_store_sk").isNotNull()).select("s_store_sk").distinct()
-    assert spark.read.parquet(path).join(incoming, "s_store_sk").groupBy("s_store_sk").count() \
+    assert loading.read_versioned(spark, root).join(incoming, "s_store_sk").groupBy("s_store_sk").count() \
         .where("count > 1").count() == 0
 
 
