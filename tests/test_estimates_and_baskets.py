@@ -153,3 +153,15 @@ def test_components_brute_force(basket_sales):
         groups[find(x)].append(x)
     want = {x: (min(g), len(g)) for g in groups.values() for x in g}
     assert got == want
+
+
+def test_sampled_estimate_within_ten_percent_for_large_stores(spark):
+    # Made-up lines: one store with 40,000 lines of varying amounts, one tiny store.
+    df = spark.range(0, 40_000).selectExpr(
+        "CAST(2451200 AS INT) AS ss_sold_date_sk", "CAST(1 AS BIGINT) AS ss_store_sk",
+        "CAST((id % 97) + 0.5 AS DECIMAL(7,2)) AS ss_net_paid")
+    df = df.unionByName(spark.createDataFrame([(2451200, 2, None)], df.schema))
+    got = {r[0]: r for r in estimates.sampled_store_revenue_estimate(df, 0.01, 3).collect()}
+    exact = float(df.where("ss_store_sk = 1").agg(F.sum("ss_net_paid")).first()[0])
+    assert abs(got[1]["est_net"] - exact) <= 0.1 * exact
+    assert 2 not in got  # no line with a net paid to sample
