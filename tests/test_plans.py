@@ -51,3 +51,8 @@ def test_line_typing_runs_in_the_jvm(spark, sf_small):
     assert "Python" not in plan and "TakeOrderedAndProject" in plan
     plan = plan_of(text.good_sales_rows(lines))
     assert "Python" not in plan
+
+
+def test_least_sold_items_scans_once(sales):
+    plan = plan_of(reports.least_sold_items_in_top_stores(sales))
+    assert "ReusedExchange" in plan
