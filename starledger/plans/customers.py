@@ -94,8 +94,8 @@ def new_and_returning_customers_by_month(sales: DataFrame) -> DataFrame:
     return flagged.groupBy("month").agg(
         F.count(F.when(F.col("__new"), 1)).alias("new_customers"),
         F.count(F.when(~F.col("__new"), 1)).alias("returning_customers"),
-        F.sum(F.when(F.col("__new"), F.col("net"))).alias("net_new"),
-        F.sum(F.when(~F.col("__new"), F.col("net"))).alias("net_returning"))
+        F.sum(F.when(F.col("__new"), F.col("net"))).cast("decimal(17,2)").alias("net_new"),
+        F.sum(F.when(~F.col("__new"), F.col("net"))).cast("decimal(17,2)").alias("net_returning"))
 
 
 # -- runners over a dataset folder ------------------------------------------
