@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions.columns import day_key_to_date
 from starledger.schema import SALES_NAMES, STORE_NAMES
 from starledger.session import fresh_path
 from starledger.sources.publish import child_names, path_exists, write_once
@@ -104,6 +105,38 @@ def merge_store_changes_into(spark: SparkSession, table_root: str, store_lines:
     return read_versioned(spark, table_root)
 
 
+def delivery_quality_by_file(lines: DataFrame, late_after_days: int = 4) -> DataFrame:
+    """Per delivered file: what became of its lines.
+
+    lines: physical lines; skipped: blank or header lines; quarantined:
+    defective lines; loaded: typed rows kept; late: loaded rows with a sale
+    day whose arrival is at or after midnight starting the ``late_after_days``-th
+    day after the sale; repeats: loaded rows identical (all 23 values) to a
+    row delivered earlier (by arrival, file, line).
+
+    One classification pass, one aggregation on the row identity to find
+    first deliveries, and a join on the unique (file, line) lineage.
+    """
+    totals = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"),
+                                            F.count(F.lit(1)).alias("lines"))
+    classified = text.classify_sales_lines(lines)
+    loaded = classified.where(F.col("defect").isNull()).drop("line", "defect")
+    firsts = dedupe_resent_sales_lines(loaded).select("file_name", "line_no", F.lit(True).alias("__first"))
+    deadline = F.to_timestamp_ntz(F.date_add(day_key_to_date("ss_sold_date_sk"), late_after_days))
+    flagged = (loaded.join(firsts, ["file_name", "line_no"], "left")
+               .select("file_name", F.col("__first").isNull().alias("__repeat"),
+                       (F.col("arrived_at") >= deadline).alias("__late")))
+    per_file_loaded = flagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("loaded"), F.count(F.when(F.col("__late"), 1)).alias("late"),
+        F.count(F.when(F.col("__repeat"), 1)).alias("repeats"))
+    per_file_parsed = classified.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("__parsed"), F.count(F.col("defect")).alias("quarantined"))
+    out = (totals.join(per_file_parsed, "file_name", "left").join(per_file_loaded, "file_name", "left")
+           .fillna(0, ["__parsed", "quarantined", "loaded", "late", "repeats"]))
+    return out.select("file_name", "arrived_at", "lines", (F.col("lines") - F.col("__parsed")).alias("skipped"),
+                      "quarantined", "loaded", "late", "repeats")
+
+
 # -- runners over a dataset folder ------------------------------------------
 
 def run_parse_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,3 +180,7 @@ def run_write_sales_partitioned_by_month(spark: SparkSession, base_dir: str) ->
     return sinks.read_sales_months(spark, path).select(
         "ss_sold_date_sk", "ss_item_sk", "ss_store_sk", "ss_ticket_number", "ss_quantity",
         "ss_net_paid", "ss_net_paid_inc_tax", "sold_month")
+
+
+def run_delivery_quality_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    return delivery_quality_by_file(tables.store_sales_text(spark, base_dir))
