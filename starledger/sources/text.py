@@ -32,14 +32,15 @@ _PREPARED = "__prepared"
 def spread_lines(lines: DataFrame) -> DataFrame:
     """Spread a line input with fewer splits than the cluster has cores.
 
-    Typing is CPU work per line; a few large delivered files would otherwise
-    leave most cores idle. Inputs that already have enough splits (any large
-    load) are returned unchanged, so no shuffle is added at scale.
+    Typing is CPU work per line; a handful of input files would otherwise
+    leave most cores idle. Inputs made of at least as many files as there are
+    cores (any large load) are returned unchanged, so no shuffle is added at
+    scale. The file list comes from the already-built file index.
     """
     if lines.isStreaming:
         return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    if len(lines.inputFiles()) >= cores:
         return lines
     return lines.repartition(cores)
 
