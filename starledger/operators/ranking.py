@@ -78,10 +78,12 @@ def positions_within_groups(df: DataFrame, group: Sequence[str], order: OrderSpe
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(group)
     keys = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    # A random last key lets the range split spread rows tied on every key
-    # (one hot group with one repeated value) over several partitions; tied
-    # rows are interchangeable, and the checkpoint below freezes the order.
-    spread = keys + [F.rand(17)]
+    # A hash of the whole row as last key lets the range split spread rows
+    # tied on every sort key (one hot group with one repeated value) over
+    # several partitions; tied rows are interchangeable. The hash is
+    # deterministic, so a task re-run after a lost executor places every row
+    # exactly where the first attempt did.
+    spread = keys + [F.xxhash64(*[F.col(c) for c in df.columns])]
     tagged = (df.repartitionByRange(n, *spread)
               .sortWithinPartitions(*keys)
               .withColumn("__pid", F.spark_partition_id())
