@@ -44,9 +44,20 @@ def store_net_totals(sales: DataFrame, start: int, end: int) -> DataFrame:
             .groupBy(STORE).agg(F.sum(NET).alias("net")))
 
 
+def _check_nulls(nulls: str) -> None:
+    if nulls not in ("keep", "drop"):
+        raise ValueError(f"nulls must be 'keep' or 'drop', got {nulls!r}")
+
+
 def bottom_stores_by_revenue(sales: DataFrame, k: int = D.K, start: int = D.REPORT_START,
-                             end: int = D.REPORT_END) -> DataFrame:
-    """The k stores with the lowest net paid (NULL first), ties by store key."""
+                             end: int = D.REPORT_END, nulls: str = "keep") -> DataFrame:
+    """The k stores with the lowest net paid (NULL first), ties by store key.
+
+    ``nulls="drop"`` first ignores rows missing date, store or net paid.
+    """
+    _check_nulls(nulls)
+    if nulls == "drop":
+        sales = drop_incomplete(sales, [DATE, STORE, NET])
     k = check_limit(k, "k")
     totals = store_net_totals(sales, start, end)
     lowest = bottom_k(totals, "net", k, STORE)
@@ -56,17 +67,21 @@ def bottom_stores_by_revenue(sales: DataFrame, k: int = D.K, start: int = D.REPO
 def bottom_stores_by_revenue_complete_rows(sales: DataFrame, k: int = D.K, start: int = D.REPORT_START,
                                            end: int = D.REPORT_END) -> DataFrame:
     """As ``bottom_stores_by_revenue`` after dropping rows missing date, store or net paid."""
-    return bottom_stores_by_revenue(drop_incomplete(sales, [DATE, STORE, NET]), k, start, end)
+    return bottom_stores_by_revenue(sales, k, start, end, nulls="drop")
 
 
 def least_sold_items_in_top_stores(sales: DataFrame, m: int = D.M, n: int = D.N, start: int = D.REPORT_START,
-                                   end: int = D.REPORT_END) -> DataFrame:
+                                   end: int = D.REPORT_END, nulls: str = "keep") -> DataFrame:
     """The m least-sold items of each of the n stores selling the most units.
 
     Store totals are rolled up from the (store, item) unit totals, so the fact
     table is scanned and shuffled once; the n chosen stores are a bounded
     broadcast. A NULL store may take one of the n places and is then dropped.
+    ``nulls="drop"`` first ignores rows missing date, store, item or quantity.
     """
+    _check_nulls(nulls)
+    if nulls == "drop":
+        sales = drop_incomplete(sales, [DATE, STORE, ITEM, QTY])
     m, n = check_limit(m, "m"), check_limit(n, "n")
     units = (sales.where(date_range(DATE, start, end))
              .groupBy(STORE, ITEM).agg(F.sum(F.col(QTY).cast("bigint")).alias("units")))
@@ -110,12 +125,18 @@ def least_sold_items_in_top_stores_by_lists(sales: DataFrame, m: int = D.M, n: i
 def least_sold_items_in_top_stores_complete_rows(sales: DataFrame, m: int = D.M, n: int = D.N,
                                                  start: int = D.REPORT_START, end: int = D.REPORT_END) -> DataFrame:
     """As ``least_sold_items_in_top_stores`` after dropping rows missing date, store, item or quantity."""
-    return least_sold_items_in_top_stores(drop_incomplete(sales, [DATE, STORE, ITEM, QTY]), m, n, start, end)
+    return least_sold_items_in_top_stores(sales, m, n, start, end, nulls="drop")
 
 
 def top_days_by_revenue(sales: DataFrame, k: int = D.K, start: int = D.DAYS_START,
-                        end: int = D.DAYS_END) -> DataFrame:
-    """The k days with the highest tax-inclusive net paid (NULL last), ties by day."""
+                        end: int = D.DAYS_END, nulls: str = "keep") -> DataFrame:
+    """The k days with the highest tax-inclusive net paid (NULL last), ties by day.
+
+    ``nulls="drop"`` first ignores rows missing the tax-inclusive net paid.
+    """
+    _check_nulls(nulls)
+    if nulls == "drop":
+        sales = drop_incomplete(sales, [DATE, NET_TAX])
     k = check_limit(k, "k")
     days = (sales.where(date_range(DATE, start, end))
             .groupBy(DATE).agg(F.sum(NET_TAX).alias("tax_sum")))

@@ -120,3 +120,23 @@ def test_both_forms_agree_with_null_groups(spark):
     for m, n in ((3, 2), (2, 3), (5, 1)):
         assert rows(reports.least_sold_items_in_top_stores(sales, m, n, 1, 20)) == \
             rows(reports.least_sold_items_in_top_stores_by_lists(sales, m, n, 1, 20))
+
+
+def test_nulls_option(spark):
+    sales = sales_rows(spark, [sale(10, 1, None), sale(10, 2, "3.00"), sale(10, None, "1.00", tax=None),
+                               sale(11, 3, "1.00", tax=None), sale(12, 3, "1.00", tax="2.00")])
+    assert rows(reports.bottom_stores_by_revenue(sales, 5, 1, 20, nulls="drop")) == \
+        rows(reports.bottom_stores_by_revenue_complete_rows(sales, 5, 1, 20))
+    assert ("ss_sold_date_sk_11", None) not in rows(reports.top_days_by_revenue(sales, 5, 1, 20, nulls="drop"))
+    with pytest.raises(ValueError):
+        reports.top_days_by_revenue(sales, 5, 1, 20, nulls="sometimes")
+
+
+def test_three_store_joins_agree_on_clean_data(spark):
+    # Made-up clean rows: every store sold, one floor per key, no NULLs.
+    sales = sales_rows(spark, [sale(10, s, f"{s * 3 % 7}.00") for s in range(1, 8) for _ in range(s)])
+    stores = store_rows(spark, [{"s_store_sk": s, "s_floor_space": 1000 + s} for s in range(1, 8)])
+    r4 = rows(reports.top_stores_with_floor_space(sales, stores, 5, 1, 20))
+    r5 = rows(reports.top_stores_with_floor_lookup(sales, stores, 5, 1, 20))
+    r6 = [(s, f, n) for s, n, f in rows(reports.top_stores_keep_unsold(sales, stores, 5, 1, 20))]
+    assert r4 == r5 == r6
