@@ -224,81 +224,81 @@ def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.store_sales(spark, base_dir)
 
 
-def run_store_revenue_totals(spark, base_dir):
+def run_store_revenue_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_revenue_totals(_sales(spark, base_dir))
 
 
-def run_daily_revenue_totals(spark, base_dir):
+def run_daily_revenue_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_revenue_totals(_sales(spark, base_dir))
 
 
-def run_store_item_units(spark, base_dir):
+def run_store_item_units(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_item_units(_sales(spark, base_dir))
 
 
-def run_store_unit_totals(spark, base_dir):
+def run_store_unit_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_unit_totals(_sales(spark, base_dir))
 
 
-def run_store_revenue_by_floor_space(spark, base_dir):
+def run_store_revenue_by_floor_space(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_revenue_by_floor_space(_sales(spark, base_dir), tables.stores(spark, base_dir))
 
 
-def run_smallest_items_per_store(spark, base_dir):
+def run_smallest_items_per_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return smallest_items_per_store(_sales(spark, base_dir))
 
 
-def run_item_rank_within_store(spark, base_dir):
+def run_item_rank_within_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_rank_within_store(_sales(spark, base_dir))
 
 
-def run_bottom_items_per_store(spark, base_dir):
+def run_bottom_items_per_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return bottom_items_per_store(_sales(spark, base_dir))
 
 
-def run_sales_joined_to_stores(spark, base_dir):
+def run_sales_joined_to_stores(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales_joined_to_stores(_sales(spark, base_dir), tables.stores(spark, base_dir))
 
 
-def run_store_floor_lookup(spark, base_dir):
+def run_store_floor_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_floor_lookup(tables.stores(spark, base_dir))
 
 
-def run_complete_sales_in_range(spark, base_dir):
+def run_complete_sales_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
     return complete_sales_in_range(_sales(spark, base_dir))
 
 
-def run_hourly_revenue_profile(spark, base_dir):
+def run_hourly_revenue_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_revenue_profile(_sales(spark, base_dir))
 
 
-def run_weekday_revenue_profile(spark, base_dir):
+def run_weekday_revenue_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return weekday_revenue_profile(_sales(spark, base_dir))
 
 
-def run_monthly_store_revenue(spark, base_dir):
+def run_monthly_store_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_store_revenue(_sales(spark, base_dir))
 
 
-def run_store_profit_margins(spark, base_dir):
+def run_store_profit_margins(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_profit_margins(_sales(spark, base_dir))
 
 
-def run_coupon_usage_by_store(spark, base_dir):
+def run_coupon_usage_by_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return coupon_usage_by_store(_sales(spark, base_dir))
 
 
-def run_best_selling_items(spark, base_dir):
+def run_best_selling_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return best_selling_items(_sales(spark, base_dir))
 
 
-def run_item_store_reach(spark, base_dir):
+def run_item_store_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_store_reach(_sales(spark, base_dir))
 
 
-def run_revenue_by_business_store(spark, base_dir):
+def run_revenue_by_business_store(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_by_business_store(_sales(spark, base_dir), tables.stores(spark, base_dir))
 
 
-def run_revenue_by_state_and_month(spark, base_dir):
+def run_revenue_by_state_and_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return revenue_by_state_and_month(_sales(spark, base_dir), tables.stores(spark, base_dir))
