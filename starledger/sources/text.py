@@ -2,7 +2,8 @@
 
 The raw tables carry one row per physical line (``file_name``, ``line_no``,
 ``line`` and, for sales, ``arrived_at``). Parsing is a narrow, per-row
-projection: no shuffle, fully codegen'd, so it scales with the scan.
+projection evaluated in the JVM, so it scales with the scan; only an input
+of fewer files than cores is first spread over the cores.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _PREPARED = "__prepared"
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a line input with fewer splits than the cluster has cores.
+    """Spread a line input made of fewer files than the cluster has cores.
 
     Typing is CPU work per line; a handful of input files would otherwise
     leave most cores idle. Inputs made of at least as many files as there are
