@@ -96,7 +96,9 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     """(vertex, component) with component = smallest vertex reachable, for every vertex on an edge.
 
     Each round every vertex takes the smallest label among itself and its
-    neighbours; labels are checkpointed so the plan stays one round deep.
+    neighbours, then jumps to its label's own label (pointer jumping), which
+    halves long chains every round. Labels are checkpointed so the plan stays
+    one round deep.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -106,7 +108,10 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     labels = both.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("v", "u"), "u").select("v", "label")
-        updated = (labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
+        merged = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
+        parents = merged.select(F.col("v").alias("label"), F.col("label").alias("__parent"))
+        updated = (merged.join(parents, "label", "left")
+                   .select("v", F.least(F.col("label"), F.coalesce(F.col("__parent"), F.col("label"))).alias("label"))
                    .checkpoint(eager=True))
         changed = (updated.join(labels.withColumnRenamed("label", "__old"), "v")
                    .where(F.col("label") != F.col("__old")).limit(1).count())

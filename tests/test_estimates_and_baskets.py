@@ -165,3 +165,11 @@ def test_sampled_estimate_within_ten_percent_for_large_stores(spark):
     exact = float(df.where("ss_store_sk = 1").agg(F.sum("ss_net_paid")).first()[0])
     assert abs(got[1]["est_net"] - exact) <= 0.1 * exact
     assert 2 not in got  # no line with a net paid to sample
+
+
+def test_components_on_a_long_chain(spark):
+    from starledger.plans.baskets import connected_components
+    n = 200
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, n)] + [(500, 501)], "a bigint, b bigint")
+    got = {r[0]: r[1] for r in connected_components(edges, "a", "b", max_rounds=30).collect()}
+    assert got == {**{i: 1 for i in range(1, n + 1)}, 500: 500, 501: 500}
