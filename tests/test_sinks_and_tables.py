@@ -116,3 +116,17 @@ def fresh_store_files(spark, base):
     path = fresh_path(spark, "store_files")
     tables.store_text(spark, base).select("line").write.text(path)
     return path
+
+
+def test_sql_over_registered_files_matches_the_report(spark, sf_mid):
+    path = fresh_path(spark, "sql_sales_files")
+    tables.store_sales_text(spark, sf_mid).select("line").write.text(path)
+    name = f"sales_files_{uuid.uuid4().hex[:6]}"
+    catalog.register_delimited_table(spark, name, path, "store_sales")
+    sql = (f"SELECT concat('ss_store_sk_', ss_store_sk) AS store, sum(ss_net_paid) AS net FROM {name} "
+           "WHERE ss_sold_date_sk BETWEEN :start AND :end AND ss_store_sk IS NOT NULL "
+           "GROUP BY ss_store_sk ORDER BY net ASC NULLS FIRST, ss_store_sk LIMIT :k")
+    got = spark.sql(sql, args={"start": 2451146, "end": 2452268, "k": 10}).collect()
+    want = reports.bottom_stores_by_revenue(text.parse_sales_lines(tables.store_sales_text(spark, sf_mid)))
+    assert [tuple(r) for r in got] == [tuple(r) for r in want.collect()]
+    catalog.drop_table(spark, name)
