@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from starledger.functions.columns import day_key_to_date
 from starledger.operators.joins import sized_broadcast
@@ -94,6 +95,47 @@ def current_store_versions(stores: DataFrame) -> DataFrame:
                       F.col("__v.s_floor_space").alias("s_floor_space"))
 
 
+def store_version_revenue_handover(sales: DataFrame, stores: DataFrame, days: int = 28) -> DataFrame:
+    """Revenue around each change of record version of a business store.
+
+    For every version that follows an earlier one of the same store id (by
+    start date): net paid of the previous version over the ``days`` days
+    before the change, of the new version over the ``days`` days from the
+    change on, and the ratio after / before (NULL when before is 0 or NULL).
+
+    Sales are reduced to one row per (store key, day) first; the version
+    changes are a small dimension and are replicated after a size check.
+    """
+    versions = (stores.where(F.col("s_store_id").isNotNull() & F.col("s_store_sk").isNotNull()
+                             & F.col("s_rec_start_date").isNotNull())
+                .select("s_store_id", "s_store_sk", "s_rec_start_date").distinct())
+    # One row per store version: ordering the versions of a store is a small window.
+    w = Window.partitionBy("s_store_id").orderBy("s_rec_start_date", "s_store_sk")
+    changes = (versions.withColumn("old_store_sk", F.lag("s_store_sk").over(w))
+               .where(F.col("old_store_sk").isNotNull() & (F.col("old_store_sk") != F.col("s_store_sk")))
+               .select("s_store_id", F.col("s_rec_start_date").alias("change_date"), "old_store_sk",
+                       F.col("s_store_sk").alias("new_store_sk")))
+    changes = sized_broadcast(changes)
+    daily = (sales.where(F.col(DATE).isNotNull() & F.col(STORE).isNotNull())
+             .groupBy(STORE, DATE).agg(F.sum(NET).alias("net"))
+             .withColumn("__day", day_key_to_date(DATE)))
+    before = (daily.join(changes, (daily[STORE] == changes["old_store_sk"])
+                         & (daily["__day"] >= F.date_sub(changes["change_date"], days))
+                         & (daily["__day"] < changes["change_date"]), "inner")
+              .groupBy("s_store_id", "change_date").agg(F.sum("net").alias("net_before")))
+    after = (daily.join(changes, (daily[STORE] == changes["new_store_sk"])
+                        & (daily["__day"] >= changes["change_date"])
+                        & (daily["__day"] < F.date_add(changes["change_date"], days)), "inner")
+             .groupBy("s_store_id", "change_date").agg(F.sum("net").alias("net_after")))
+    out = (changes.join(before, ["s_store_id", "change_date"], "left")
+           .join(after, ["s_store_id", "change_date"], "left"))
+    ratio = F.when(F.col("net_before") != 0,
+                   F.col("net_after").cast("double") / F.col("net_before").cast("double"))
+    return out.select("s_store_id", "change_date", "old_store_sk", "new_store_sk",
+                      F.col("net_before").cast("decimal(17,2)").alias("net_before"),
+                      F.col("net_after").cast("decimal(17,2)").alias("net_after"), ratio.alias("change_ratio"))
+
+
 # -- runners over a dataset folder ------------------------------------------
 
 def run_duplicate_sales_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,3 +156,7 @@ def run_orphan_store_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_current_store_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_store_versions(tables.stores(spark, base_dir))
+
+
+def run_store_version_revenue_handover(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store_version_revenue_handover(tables.store_sales(spark, base_dir), tables.stores(spark, base_dir))
