@@ -83,7 +83,8 @@ def frequent_itemsets(sales: DataFrame, s: int = D.MIN_SUPPORT, start: int = D.R
     baskets = (basket_items(sales, start, end).groupBy(TICKET)
                .agg(F.collect_list(ITEM).alias("items")))
     n = baskets.count()
-    if n == 0:
+    if n < s:
+        # No item set can be on more baskets than there are.
         return sales.sparkSession.createDataFrame([], "items array<bigint>, size int, support bigint")
     # FP-Growth keeps sets with count >= ceil(minSupport * n); half a basket below s avoids rounding loss.
     model = FPGrowth(itemsCol="items", minSupport=(s - 0.5) / n, minConfidence=1.0).fit(baskets)

@@ -173,3 +173,13 @@ def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, n)] + [(500, 501)], "a bigint, b bigint")
     got = {r[0]: r[1] for r in connected_components(edges, "a", "b", max_rounds=30).collect()}
     assert got == {**{i: 1 for i in range(1, n + 1)}, 500: 500, 501: 500}
+
+
+def test_mining_and_models_on_tiny_inputs(spark):
+    from starledger.plans import modeling
+    from tests.fixtures import store_rows
+    tiny = sales_rows(spark, [sale(10, 1, "1.00", item=1, qty=1, ticket=1)])
+    assert baskets.frequent_itemsets(tiny, 3, 1, 20).count() == 0
+    empty = tiny.where("false")
+    stores = store_rows(spark, [{"s_store_sk": 1, "s_store_id": "A"}])
+    assert modeling.store_sales_mix_clusters(empty, stores).count() == 0
