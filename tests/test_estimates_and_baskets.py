@@ -183,3 +183,6 @@ def test_mining_and_models_on_tiny_inputs(spark):
     empty = tiny.where("false")
     stores = store_rows(spark, [{"s_store_sk": 1, "s_store_id": "A"}])
     assert modeling.store_sales_mix_clusters(empty, stores).count() == 0
+    assert modeling.item_recommendations_per_customer(empty).count() == 0
+    assert modeling.daily_revenue_forecast_per_store(empty).count() == 0
+    assert modeling.customer_store_affinity_graph_rank(empty).count() == 0
