@@ -1,4 +1,4 @@
-"""Small hand-built tables with NULLs, ties, repeats and unknown keys."""
+"""Small hand-built tables with NULLs, ties, repeats and unknown keys (made up for the tests)."""
 
 from __future__ import annotations
 
