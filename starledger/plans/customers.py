@@ -98,6 +98,34 @@ def new_and_returning_customers_by_month(sales: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("__new"), F.col("net"))).cast("decimal(17,2)").alias("net_returning"))
 
 
+def rfm_segment(r: F.Column, f: F.Column, m: F.Column) -> F.Column:
+    """Named shopper segment from RFM scores (1..5), first matching rule wins."""
+    return (F.when((r >= 4) & (f >= 4) & (m >= 4), F.lit("champions"))
+            .when(f >= 4, F.lit("loyal"))
+            .when((r <= 2) & (f >= 3), F.lit("at_risk"))
+            .when((r >= 4) & (f <= 2), F.lit("new"))
+            .when((r <= 2) & (f <= 2), F.lit("hibernating"))
+            .otherwise(F.lit("other")))
+
+
+def store_sales_by_customer_segment(sales: DataFrame, as_of: int = D.AS_OF) -> DataFrame:
+    """Customers, lines and net paid per store and RFM shopper segment.
+
+    Sales are first reduced to one row per (store, customer); the segment of
+    each customer is joined on the customer key, so the join carries one row
+    per pair, not per line.
+    """
+    scores = customer_rfm_scores(sales, as_of).select(
+        CUSTOMER, rfm_segment(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("segment"))
+    rows = sales.where(F.col(CUSTOMER).isNotNull() & F.col(DATE).isNotNull() & (F.col(DATE) <= as_of)
+                       & F.col(STORE).isNotNull())
+    pairs = rows.groupBy(STORE, CUSTOMER).agg(F.count(F.lit(1)).alias("lines"), F.sum(NET).alias("net"))
+    joined = pairs.join(scores, CUSTOMER, "inner")
+    return joined.groupBy(STORE, "segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("lines").alias("lines"),
+        F.sum("net").cast("decimal(17,2)").alias("net"))
+
+
 # -- runners over a dataset folder ------------------------------------------
 
 def run_ticket_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,3 +146,7 @@ def run_customer_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_new_and_returning_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return new_and_returning_customers_by_month(tables.store_sales(spark, base_dir))
+
+
+def run_store_sales_by_customer_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return store_sales_by_customer_segment(tables.store_sales(spark, base_dir))
