@@ -126,6 +126,24 @@ def store_sales_by_customer_segment(sales: DataFrame, as_of: int = D.AS_OF) -> D
         F.sum("net").cast("decimal(17,2)").alias("net"))
 
 
+def ticket_gap_days_per_customer(sales: DataFrame, as_of: int = D.AS_OF) -> DataFrame:
+    """Per customer with at least two shopping days: the median and longest gap
+    in days between consecutive shopping days, and the days since the last one.
+
+    Sales are first reduced to distinct (customer, day) pairs; the per-customer
+    window then runs over at most one row per calendar day.
+    """
+    days = (sales.where(F.col(CUSTOMER).isNotNull() & F.col(DATE).isNotNull() & (F.col(DATE) <= as_of))
+            .select(CUSTOMER, DATE).distinct())
+    gap = F.col(DATE) - F.lag(DATE).over(Window.partitionBy(CUSTOMER).orderBy(DATE))
+    gaps = days.withColumn("gap", gap)
+    out = gaps.groupBy(CUSTOMER).agg(
+        F.count(F.lit(1)).alias("active_days"), F.median("gap").alias("median_gap_days"),
+        F.max("gap").cast("int").alias("max_gap_days"),
+        (F.lit(as_of) - F.max(DATE)).cast("int").alias("days_since_last"))
+    return out.where(F.col("active_days") >= 2)
+
+
 # -- runners over a dataset folder ------------------------------------------
 
 def run_ticket_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,3 +168,7 @@ def run_new_and_returning_customers_by_month(spark: SparkSession, base_dir: str)
 
 def run_store_sales_by_customer_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_sales_by_customer_segment(tables.store_sales(spark, base_dir))
+
+
+def run_ticket_gap_days_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ticket_gap_days_per_customer(tables.store_sales(spark, base_dir))
