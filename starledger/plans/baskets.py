@@ -41,7 +41,8 @@ def pair_support(baskets: DataFrame, s: int) -> DataFrame:
     """(item_a < item_b, support) for every pair on at least ``s`` baskets."""
     if s < 1:
         raise ValueError("s must be >= 1")
-    frequent = item_support(baskets).where(F.col("support") >= s).select(ITEM)
+    # One row per frequent item, replicated so a hot item is never one join task.
+    frequent = sized_broadcast(item_support(baskets).where(F.col("support") >= s).select(ITEM))
     kept = baskets.join(frequent, ITEM, "left_semi")
     left = kept.select(F.col(TICKET), F.col(ITEM).alias("item_a"))
     right = kept.select(F.col(TICKET).alias("__t"), F.col(ITEM).alias("item_b"))
@@ -64,9 +65,10 @@ def item_pair_association_rules(sales: DataFrame, s: int = D.MIN_SUPPORT, c: flo
     pairs = pair_support(baskets, s)
     both = pairs.unionByName(pairs.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"),
                                           "support"))
-    single = item_support(baskets)
-    sup_a = single.select(F.col(ITEM).alias("item_a"), F.col("support").alias("sup_a"))
-    sup_b = single.select(F.col(ITEM).alias("item_b"), F.col("support").alias("sup_b"))
+    shared_dir(baskets.sparkSession)
+    single = item_support(baskets).checkpoint(eager=True)
+    sup_a = sized_broadcast(single.select(F.col(ITEM).alias("item_a"), F.col("support").alias("sup_a")))
+    sup_b = sized_broadcast(single.select(F.col(ITEM).alias("item_b"), F.col("support").alias("sup_b")))
     rules = both.join(sup_a, "item_a").join(sup_b, "item_b")
     confidence = F.col("support").cast("double") / F.col("sup_a")
     lift = confidence / (F.col("sup_b").cast("double") / F.lit(float(n)))
@@ -108,7 +110,8 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
             .distinct().checkpoint(eager=True))
     labels = both.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("v", "u"), "u").select("v", "label")
+        # One label per vertex, replicated so a hub item is never one join task.
+        offered = both.join(sized_broadcast(labels.withColumnRenamed("v", "u")), "u").select("v", "label")
         merged = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
         parents = merged.select(F.col("v").alias("label"), F.col("label").alias("__parent"))
         updated = (merged.join(parents, "label", "left")

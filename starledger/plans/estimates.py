@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starledger.operators.filters import date_range
+from starledger.operators.joins import sized_broadcast
 from starledger.operators.ranking import positions_within_groups
 from starledger.plans import defaults as D
 from starledger.sources import tables
@@ -84,7 +85,8 @@ def approx_ticket_value_quantiles_per_store(sales: DataFrame,
     """
     names = [f"q{round(p * 100)}" for p in probs]
     values = ticket_values(sales).withColumn("value", F.col("value").cast("double"))
-    counts = values.groupBy(STORE).agg(F.count(F.lit(1)).alias("tickets"))
+    # One row per store: replicated, so ticket values are never shuffled by store.
+    counts = sized_broadcast(values.groupBy(STORE).agg(F.count(F.lit(1)).alias("tickets")))
     sized = values.join(counts, STORE)
     big = sized.where(F.col("tickets") >= SKETCH_MIN_TICKETS)
     q = F.percentile_approx("value", list(probs), QUANTILE_ACCURACY)

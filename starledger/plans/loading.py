@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.columns import day_key_to_date
+from starledger.operators.joins import sized_broadcast
 from starledger.schema import SALES_NAMES, STORE_NAMES
 from starledger.session import fresh_path
 from starledger.sources.publish import child_names, path_exists, write_once
@@ -41,7 +42,8 @@ def load_store_sales_from_text(lines: DataFrame, table_path: str, quarantine_pat
     for rows, path in ((good, table_path), (bad, quarantine_path)):
         seen = _loaded_files(spark, path)
         if seen is not None:
-            rows = rows.join(seen, "file_name", "left_anti")
+            # One row per loaded file, replicated: a huge file is never one join task.
+            rows = rows.join(sized_broadcast(seen), "file_name", "left_anti")
         rows.write.mode("append").partitionBy("arrival_day").parquet(path)
     return spark.read.parquet(table_path).select(*LINEAGE, *SALES_NAMES)
 
