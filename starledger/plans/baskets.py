@@ -37,18 +37,52 @@ def item_support(baskets: DataFrame) -> DataFrame:
     return baskets.groupBy(ITEM).agg(F.count(F.lit(1)).alias("support"))
 
 
-def pair_support(baskets: DataFrame, s: int) -> DataFrame:
-    """(item_a < item_b, support) for every pair on at least ``s`` baskets."""
+# Baskets with more distinct frequent items than this are counted without
+# enumerating their pairs (see pair_support).
+GIANT_BASKET_ITEMS = 1000
+
+
+def _pairs_within(kept: DataFrame) -> DataFrame:
+    left = kept.select(F.col(TICKET), F.col(ITEM).alias("item_a"))
+    right = kept.select(F.col(TICKET).alias("__t"), F.col(ITEM).alias("item_b"))
+    return left.join(right, (F.col(TICKET) == F.col("__t")) & (F.col("item_a") < F.col("item_b")), "inner")
+
+
+def pair_support(baskets: DataFrame, s: int, giant_items: int = GIANT_BASKET_ITEMS) -> DataFrame:
+    """(item_a < item_b, support) for every pair on at least ``s`` baskets.
+
+    Only items on at least ``s`` baskets can be in such a pair. Pairs are
+    enumerated inside ordinary baskets; a giant basket (more than
+    ``giant_items`` such items) would cost the square of its size, so while
+    there are fewer than ``s`` giant baskets their contribution is added to
+    the candidate pairs from ordinary baskets by membership joins instead: a
+    pair seen only in giant baskets is then on fewer than ``s`` baskets.
+    """
     if s < 1:
         raise ValueError("s must be >= 1")
+    shared_dir(baskets.sparkSession)
     # One row per frequent item, replicated so a hot item is never one join task.
     frequent = sized_broadcast(item_support(baskets).where(F.col("support") >= s).select(ITEM))
     kept = baskets.join(frequent, ITEM, "left_semi")
-    left = kept.select(F.col(TICKET), F.col(ITEM).alias("item_a"))
-    right = kept.select(F.col(TICKET).alias("__t"), F.col(ITEM).alias("item_b"))
-    pairs = left.join(right, (F.col(TICKET) == F.col("__t")) & (F.col("item_a") < F.col("item_b")), "inner")
-    return (pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
-            .where(F.col("support") >= s))
+    sizes = kept.groupBy(TICKET).agg(F.count(F.lit(1)).alias("__n"))
+    giant = sizes.where(F.col("__n") > giant_items).select(TICKET).checkpoint(eager=True)
+    giants = giant.count()
+    if giants == 0 or giants >= s:
+        pairs = _pairs_within(kept)
+        return (pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
+                .where(F.col("support") >= s))
+    giant = F.broadcast(giant)  # fewer than s rows
+    ordinary = kept.join(giant, TICKET, "left_anti")
+    members = kept.join(giant, TICKET, "left_semi")
+    counted = _pairs_within(ordinary).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("__ordinary"))
+    in_a = members.select(F.col(TICKET).alias("__g"), F.col(ITEM).alias("item_a"))
+    in_b = members.select(F.col(TICKET).alias("__h"), F.col(ITEM).alias("__ib"))
+    extra = (counted.join(in_a, "item_a")
+             .join(in_b, (F.col("item_b") == F.col("__ib")) & (F.col("__g") == F.col("__h")))
+             .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("__giant")))
+    total = (counted.join(extra, ["item_a", "item_b"], "left")
+             .select("item_a", "item_b", (F.col("__ordinary") + F.coalesce(F.col("__giant"), F.lit(0))).alias("support")))
+    return total.where(F.col("support") >= s)
 
 
 def frequent_item_pairs(sales: DataFrame, s: int = D.MIN_SUPPORT, start: int = D.REPORT_START,

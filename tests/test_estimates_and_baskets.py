@@ -186,3 +186,20 @@ def test_mining_and_models_on_tiny_inputs(spark):
     assert modeling.item_recommendations_per_customer(empty).count() == 0
     assert modeling.daily_revenue_forecast_per_store(empty).count() == 0
     assert modeling.customer_store_affinity_graph_rank(empty).count() == 0
+
+
+def test_pairs_with_giant_baskets_brute_force(spark):
+    # Made-up baskets: ticket 100 is "giant" for the small threshold below.
+    data = {**BASKETS, 100: [1, 2, 3, 4, 5, 6, 7, 8, 9]}
+    rows = [sale(10, 1, "1.00", item=i, qty=1, ticket=t) for t, items in data.items() for i in items]
+    df = sales_rows(spark, rows)
+    sets = [set(v) for v in data.values()]
+    for s_min in (2, 3):
+        want = {}
+        for a, b in itertools.combinations(sorted(set().union(*sets)), 2):
+            sup = sum({a, b} <= x for x in sets)
+            if sup >= s_min:
+                want[(a, b)] = sup
+        got = {(r[0], r[1]): r[2] for r in
+               baskets.pair_support(baskets.basket_items(df, 1, 20), s_min, giant_items=5).collect()}
+        assert got == want
