@@ -116,7 +116,11 @@ def frequent_itemsets(sales: DataFrame, s: int = D.MIN_SUPPORT, start: int = D.R
     """Every item set, of any size, on at least ``s`` tickets (parallel FP-Growth)."""
     if s < 2:
         raise ValueError("s must be >= 2")
-    baskets = (basket_items(sales, start, end).groupBy(TICKET)
+    pairs = basket_items(sales, start, end)
+    # Only items on at least s baskets can be in a frequent set: each collected
+    # basket holds at most the frequent items, not all of a ticket's lines.
+    frequent = sized_broadcast(item_support(pairs).where(F.col("support") >= s).select(ITEM))
+    baskets = (pairs.join(frequent, ITEM, "left_semi").groupBy(TICKET)
                .agg(F.collect_list(ITEM).alias("items")))
     n = baskets.count()
     if n < s:
