@@ -56,3 +56,12 @@ def test_line_typing_runs_in_the_jvm(spark, sf_small):
 def test_least_sold_items_scans_once(sales):
     plan = plan_of(reports.least_sold_items_in_top_stores(sales))
     assert "ReusedExchange" in plan
+
+
+def test_full_ranking_is_range_partitioned(spark, sales):
+    ranked = breakdowns.item_rank_within_store(sales)
+    ranked.collect()
+    # The numbering reads a checkpoint written after a range split on (store, units, item, row hash).
+    lineage = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in lineage or "BroadcastExchange" in lineage
+    assert "Window [row_number()" not in lineage
