@@ -28,6 +28,8 @@ SPREADS = 4.0
 # Measures with limits, and the least spread each is given: texts of one kind can be almost equal.
 MEASURES = {"word_length": 0.5, "symbols_per_word": 0.05, "capital_share": 0.04, "repeated_lines": 0.12}
 SKETCH_SIZE = 1000
+ADDED = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed",
+         "kept", *MEASURES)
 
 
 def _count_of(text: Column, characters: str) -> Column:
@@ -43,7 +45,7 @@ def _joined_with_later(step: int) -> Column:
 def with_counts(docs: DataFrame, text_col: str) -> DataFrame:
     """``docs`` without its text, plus n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and n_capitals."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    others = [c for c in docs.columns if c != text_col]
+    others = [c for c in docs.columns if c != text_col and c not in ADDED]
     words = F.filter(F.split(text, SPACE_RUN), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
     out = docs.select(
@@ -95,7 +97,8 @@ def judged_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "l
                      source_col: str = "source") -> DataFrame:
     """``docs`` without its text, with counts, ``base_failed`` and ``kept``.
 
-    Null texts have no words and fail like empty ones. Null languages and
+    Columns that already have the name of an added one are replaced. Null texts
+    have no words and fail like empty ones. Null languages and
     sources are groups like others. Repeated rows are judged alike.
     """
     words = F.greatest(F.col("n_words"), F.lit(1))
