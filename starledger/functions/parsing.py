@@ -25,10 +25,11 @@ from pyspark.sql import types as T
 NULL_MARKER = "\\N"
 
 # Plain-number shapes accepted for each numeric type (checked after trimming spaces).
-INTEGER_PATTERN = r"^-?[0-9]+$"
-MONEY_PATTERN = r"^-?[0-9]{1,5}(\.[0-9]{1,2})?$"
-RATE_PATTERN = r"^-?[0-9]{1,3}(\.[0-9]{1,2})?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# They end with \z, as $ would also match before a line end.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+MONEY_PATTERN = r"^-?[0-9]{1,5}(\.[0-9]{1,2})?\z"
+RATE_PATTERN = r"^-?[0-9]{1,3}(\.[0-9]{1,2})?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def sql_literal(text: str) -> str:
@@ -54,7 +55,7 @@ def blank_line_sql(line: str = "line") -> str:
 
 def fields_sql(prepared: str) -> str:
     """All fields of a prepared line, trailing empty ones kept."""
-    return f"split({prepared}, '[|]', -1)"
+    return f"split({prepared}, {sql_literal(chr(92) + '|')}, -1)"
 
 
 def _shape(dtype: T.DataType) -> tuple[str, str] | None:

@@ -133,13 +133,13 @@ def frequent_itemsets(sales: DataFrame, s: int = D.MIN_SUPPORT, start: int = D.R
                        F.col("freq").alias("support"))
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(vertex, component) with component = smallest vertex reachable, for every vertex on an edge.
 
     Each round every vertex takes the smallest label among itself and its
     neighbours, then jumps to its label's own label (pointer jumping), which
-    halves long chains every round. Labels are checkpointed so the plan stays
-    one round deep.
+    halves long chains every round, until no label changes. Labels are
+    checkpointed so the plan stays one round deep.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -147,7 +147,8 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
             .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("u")))
             .distinct().checkpoint(eager=True))
     labels = both.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         # One label per vertex, replicated so a hub item is never one join task.
         offered = both.join(sized_broadcast(labels.withColumnRenamed("v", "u")), "u").select("v", "label")
         merged = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
@@ -158,8 +159,6 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         changed = (updated.join(labels.withColumnRenamed("label", "__old"), "v")
                    .where(F.col("label") != F.col("__old")).limit(1).count())
         labels = updated
-        if changed == 0:
-            break
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
 
 

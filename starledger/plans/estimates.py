@@ -115,9 +115,16 @@ def heavy_hitter_items(sales: DataFrame, phi: float = D.PHI) -> DataFrame:
 
 def sampled_store_revenue_estimate(sales: DataFrame, fraction: float = D.SAMPLE_FRACTION,
                                    seed: int = D.SAMPLE_SEED) -> DataFrame:
-    """Per-store net paid estimated from a Bernoulli sample of lines (same seed, same rows)."""
+    """Per-store net paid estimated from a Bernoulli sample of lines.
+
+    ``sales`` is read from files: a line is drawn by a hash of the seed, its
+    file and its place in it, so the same seed draws the same lines however
+    the files are split.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    sales = sales.withColumn("__draw", F.pmod(place, F.lit(1 << 30)) / F.lit(float(1 << 30)))
     rows = sales.where(F.col(STORE).isNotNull() & F.col(NET).isNotNull())
-    kept = rows.where(F.rand(seed) < F.lit(fraction))
+    kept = rows.where(F.col("__draw") < F.lit(fraction))
     return kept.groupBy(STORE).agg((F.sum(NET).cast("double") / F.lit(fraction)).alias("est_net"),
                                    F.count(F.lit(1)).alias("sampled_lines"))
 

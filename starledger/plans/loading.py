@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.columns import day_key_to_date
-from starledger.operators.joins import sized_broadcast
 from starledger.schema import SALES_NAMES, STORE_NAMES
 from starledger.session import fresh_path
 from starledger.sources.publish import child_names, path_exists, write_once
@@ -20,32 +19,38 @@ from starledger.sources import sinks, tables, text
 LINEAGE = ["file_name", "line_no", "arrived_at"]
 
 
-def _loaded_files(spark: SparkSession, path: str) -> DataFrame | None:
+def _not_loaded(rows: DataFrame, path: str) -> DataFrame:
+    """Rows whose (file, line) is not yet in the table at ``path``, looked up in their arrival days only."""
+    spark = rows.sparkSession
     if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).select("file_name").distinct()
+        return rows
+    # The schema is given: a table without rows has no file to infer it from.
+    seen = spark.read.schema(rows.schema).parquet(path).select("arrival_day", "file_name", "line_no")
+    days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+    return rows.join(seen.where(F.col("arrival_day").isin(days)), ["arrival_day", "file_name", "line_no"], "left_anti") \
+        .select(*rows.columns)
 
 
 def load_store_sales_from_text(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Load raw sales lines into a typed table and a quarantine table; return the loaded rows.
 
-    Loading appends whole delivered files: a file already present in a table
-    is skipped for that table, so re-running on the same files leaves both
-    tables as they are (neither doubled nor missing rows) and nothing is ever
-    overwritten. Both tables are partitioned by arrival day.
+    The lines are typed once, into a staged table, and each of the two tables
+    is given those of its lines it does not have yet. So loading the same files
+    again changes nothing, a file that comes back longer adds its new lines, and
+    a load that stopped halfway is completed by the next one. Nothing is ever
+    overwritten. Both tables are partitioned by arrival day; a delivered line
+    keeps its arrival time.
     """
     spark = lines.sparkSession
     classified = text.classify_sales_lines(lines).withColumn("arrival_day", F.to_date("arrived_at"))
-    good = classified.where(F.col("defect").isNull()).select(*LINEAGE, *SALES_NAMES, "arrival_day")
-    bad = (classified.where(F.col("defect").isNotNull())
-           .select("file_name", "line_no", "line", F.col("defect").alias("reason"), "arrival_day"))
+    staging = fresh_path(spark, "typed_lines")
+    classified.withColumn("good", F.col("defect").isNull()).write.partitionBy("good").parquet(staging)
+    typed = spark.read.schema(classified.withColumn("good", F.lit(True)).schema).parquet(staging)
+    good = typed.where("good").select(*LINEAGE, *SALES_NAMES, "arrival_day")
+    bad = typed.where("NOT good").select("file_name", "line_no", "line", F.col("defect").alias("reason"), "arrival_day")
     for rows, path in ((good, table_path), (bad, quarantine_path)):
-        seen = _loaded_files(spark, path)
-        if seen is not None:
-            # One row per loaded file, replicated: a huge file is never one join task.
-            rows = rows.join(sized_broadcast(seen), "file_name", "left_anti")
-        rows.write.mode("append").partitionBy("arrival_day").parquet(path)
-    return spark.read.parquet(table_path).select(*LINEAGE, *SALES_NAMES)
+        _not_loaded(rows, path).write.mode("append").partitionBy("arrival_day").parquet(path)
+    return spark.read.schema(good.schema).parquet(table_path).select(*LINEAGE, *SALES_NAMES)
 
 
 def dedupe_resent_sales_lines(loaded: DataFrame) -> DataFrame:
@@ -103,7 +108,8 @@ def merge_store_changes_into(spark: SparkSession, table_root: str, store_lines:
     if version is None:
         raise FileNotFoundError(f"no version folder below {table_root}")
     merged = merge_store_changes(read_versioned(spark, table_root), store_lines)
-    write_once(merged, f"{table_root.rstrip('/')}/version={version + 1}")
+    if not write_once(merged, f"{table_root.rstrip('/')}/version={version + 1}"):
+        raise RuntimeError(f"version {version + 1} of {table_root} was published meanwhile; merge again")
     return read_versioned(spark, table_root)
 
 
@@ -149,12 +155,19 @@ def run_parse_store_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.parse_store_lines(tables.store_text(spark, base_dir))
 
 
+def _written(rows: DataFrame, label: str) -> DataFrame:
+    """The rows as their own table below the shared folder."""
+    path = fresh_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_quarantine_bad_sales_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return text.quarantine_bad_sales_lines(tables.store_sales_text(spark, base_dir))
+    return _written(text.quarantine_bad_sales_lines(tables.store_sales_text(spark, base_dir)), "bad_sales_lines")
 
 
 def run_quarantine_bad_store_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return text.quarantine_bad_store_lines(tables.store_text(spark, base_dir))
+    return _written(text.quarantine_bad_store_lines(tables.store_text(spark, base_dir)), "bad_store_lines")
 
 
 def run_scan_sales_positional(spark: SparkSession, base_dir: str) -> DataFrame:

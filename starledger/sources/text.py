@@ -2,8 +2,8 @@
 
 The raw tables carry one row per physical line (``file_name``, ``line_no``,
 ``line`` and, for sales, ``arrived_at``). Parsing is a narrow, per-row
-projection evaluated in the JVM, so it scales with the scan; only an input
-of fewer files than cores is first spread over the cores.
+projection evaluated in the JVM, so it scales with the scan: large files are
+read in splits (``spark.sql.files.maxPartitionBytes``) and never shuffled.
 """
 
 from __future__ import annotations
@@ -30,32 +30,16 @@ _FIELDS = "__fields"
 _PREPARED = "__prepared"
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a line input made of fewer files than the cluster has cores.
-
-    Typing is CPU work per line; a handful of input files would otherwise
-    leave most cores idle. Inputs made of at least as many files as there are
-    cores (any large load) are returned unchanged, so no shuffle is added at
-    scale. The file list comes from the already-built file index.
-    """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if len(lines.inputFiles()) >= cores:
-        return lines
-    return lines.repartition(cores)
-
-
 def _with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Drop blank lines and attach the prepared line and its split fields."""
-    return (spread_lines(lines)
+    return (lines
             .where(~F.expr(blank_line_sql(line_col)))
             .withColumn(_PREPARED, F.expr(prepared_line_sql(line_col)))
             .withColumn(_FIELDS, F.expr(fields_sql(_PREPARED))))
 
 
 def _drop_sales_headers(df: DataFrame) -> DataFrame:
-    first = F.trim(F.substring_index(F.col(_PREPARED), "|", 1))
+    first = F.substring_index(F.col(_PREPARED), "|", 1)
     return df.where(first != F.lit(SALES_HEADER_FIRST_FIELD))
 
 

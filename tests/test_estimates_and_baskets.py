@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.plans import baskets, estimates
+from starledger.session import fresh_path
 from starledger.sources import tables
 from tests.fixtures import sale, sales_rows
 
@@ -76,10 +77,13 @@ def test_heavy_hitters_complete(sales, sf_mid):
     assert all(counts[i] >= 0.9 * 0.001 * total and abs(got[i] - counts[i]) <= 0.1 * 0.001 * total for i in got)
 
 
-def test_sample_is_repeatable(sales):
-    a = sorted(map(tuple, estimates.sampled_store_revenue_estimate(sales, 0.05, 11).collect()))
-    b = sorted(map(tuple, estimates.sampled_store_revenue_estimate(sales, 0.05, 11).collect()))
-    assert a == b and a
+def test_sample_is_repeatable_under_any_split_size(spark, sales):
+    drawn, usual = [], spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in (usual, "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        drawn.append(sorted(map(tuple, estimates.sampled_store_revenue_estimate(sales, 0.05, 11).collect())))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert drawn[0] == drawn[1] and drawn[0]
 
 
 # Made-up baskets for the mining tests: ticket -> items.
@@ -156,11 +160,13 @@ def test_components_brute_force(basket_sales):
 
 
 def test_sampled_estimate_within_ten_percent_for_large_stores(spark):
-    # Made-up lines: one store with 40,000 lines of varying amounts, one tiny store.
-    df = spark.range(0, 40_000).selectExpr(
+    # Made-up lines: one store with 400,000 lines of varying amounts, one tiny store.
+    df = spark.range(0, 400_000).selectExpr(
         "CAST(2451200 AS INT) AS ss_sold_date_sk", "CAST(1 AS BIGINT) AS ss_store_sk",
         "CAST((id % 97) + 0.5 AS DECIMAL(7,2)) AS ss_net_paid")
-    df = df.unionByName(spark.createDataFrame([(2451200, 2, None)], df.schema))
+    path = fresh_path(spark, "sampled_sales")
+    df.unionByName(spark.createDataFrame([(2451200, 2, None)], df.schema)).write.parquet(path)
+    df = spark.read.parquet(path)
     got = {r[0]: r for r in estimates.sampled_store_revenue_estimate(df, 0.01, 3).collect()}
     exact = float(df.where("ss_store_sk = 1").agg(F.sum("ss_net_paid")).first()[0])
     assert abs(got[1]["est_net"] - exact) <= 0.1 * exact
@@ -171,7 +177,7 @@ def test_components_on_a_long_chain(spark):
     from starledger.plans.baskets import connected_components
     n = 200
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, n)] + [(500, 501)], "a bigint, b bigint")
-    got = {r[0]: r[1] for r in connected_components(edges, "a", "b", max_rounds=30).collect()}
+    got = {r[0]: r[1] for r in connected_components(edges, "a", "b").collect()}
     assert got == {**{i: 1 for i in range(1, n + 1)}, 500: 500, 501: 500}
 
 

@@ -71,6 +71,32 @@ def test_load_is_idempotent(spark, sf_small):
     assert spark.read.parquet(f"{root}/q").count() == text.quarantine_bad_sales_lines(lines).count()
 
 
+def test_load_of_clean_longer_and_half_loaded_deliveries(spark, sf_small):
+    lines = tables.store_sales_text(spark, sf_small)
+    clean = lines.join(text.good_sales_rows(lines).select("file_name", "line_no"), ["file_name", "line_no"], "left_semi")
+    root = fresh_path(spark, "load")
+    want = clean.count()
+    # First a part of each file, then all of it, twice; no line is defective.
+    assert loading.load_store_sales_from_text(clean.where("line_no <= 20"), f"{root}/t", f"{root}/q").count() < want
+    for _ in range(2):
+        assert loading.load_store_sales_from_text(clean, f"{root}/t", f"{root}/q").count() == want
+    # A load that wrote the typed table only is completed by the next one.
+    loading.load_store_sales_from_text(lines, f"{root}/t2", f"{root}/q2")
+    loading.load_store_sales_from_text(lines, f"{root}/t2", f"{root}/q3")
+    assert spark.read.parquet(f"{root}/q3").count() == text.quarantine_bad_sales_lines(lines).count()
+    assert spark.read.parquet(f"{root}/t2").count() == want
+
+
+def test_registration_replaces_views_and_tables(spark, sf_small):
+    name = f"taken_{uuid.uuid4().hex[:6]}"
+    location = f"{sf_small}/store_text.parquet"
+    want = text.parse_store_lines(tables.store_text(spark, sf_small)).count()
+    for statement in (f"CREATE TABLE {name} USING parquet AS SELECT 1 AS x", f"CREATE OR REPLACE VIEW {name} AS SELECT 1 AS x"):
+        spark.sql(statement)
+        assert catalog.register_delimited_table(spark, name, location, "store", "line").count() == want
+        catalog.drop_table(spark, name)
+
+
 def test_merge_store_changes_is_idempotent(spark, odd_dir):
     root = fresh_path(spark, "stores")
     tables.stores(spark, odd_dir).write.parquet(f"{root}/version=0")

@@ -146,3 +146,11 @@ def test_store_positional_scan(store_lines):
     scanned = by_line(text.scan_store_positional(store_lines))
     assert scanned[9]["s_store_sk"] == 1 and scanned[9]["s_floor_space"] is None
     assert scanned[1]["s_floor_space"] == 6761455 and len(scanned) == 9
+
+
+def test_number_followed_by_a_carriage_return_is_no_number(spark):
+    # A made-up line whose last money field but one ends in a carriage return.
+    fields = ["2450880", *["1"] * 10, *["1.00"] * 10, "5.25\r", "1.00"]
+    lines = spark.createDataFrame([("f", 1, "|".join(fields) + "|")], "file_name string, line_no bigint, line string")
+    assert text.parse_sales_lines(lines).first().ss_net_paid_inc_tax is None
+    assert [r.reason for r in text.quarantine_bad_sales_lines(lines).collect()] == ["bad_value:ss_net_paid_inc_tax"]
