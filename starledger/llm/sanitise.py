@@ -115,6 +115,19 @@ def term_hashes(terms: list[str]) -> np.ndarray:
     return words_of(data, offsets, ALPHANUMERIC).hash
 
 
+def _term_counts(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often each of the terms with these (sorted) hashes occurs; one row per term and task."""
+    total = np.zeros(len(hashes), np.int64)
+    for batch in batches:
+        data, offsets = text_bytes(batch.column(0))
+        for a, b in row_runs(offsets):
+            found = words_of(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], ALPHANUMERIC).hash
+            at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+            total += np.bincount(at[hashes[at] == found], minlength=len(hashes))
+    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)[total > 0]), pa.array(total[total > 0])],
+                                     names=["term", "n"])
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Where the terms with these (sorted) hashes stand, in code points."""
     for batch in batches:
@@ -148,6 +161,7 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     points, ``end`` exclusive; ``kind`` counts ``KINDS + ADDED_KINDS``. Null and
     empty texts have none. Rows that repeat an id are read one by one.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"),
                        F.col(id_col).alias("id"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -160,15 +174,23 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     for k in range(slices):
         part = terms.where(F.pmod(F.xxhash64("term"), F.lit(slices)) == k).collect()
         hashes = term_hashes([r.term for r in part])
-        together = docs.sparkSession.createDataFrame(
+        together = spark.createDataFrame(
             [(int(h), r.together) for h, r in zip(hashes.view(np.int64), part, strict=True)], "term bigint, together bigint")
-        places = staged(rows.select("text", "row").mapInArrow(
-            lambda batches, wanted=np.sort(hashes): _occurrences(batches, wanted),
-            "row bigint, term bigint, start int, end int"), "term-places")
-        share = (places.groupBy("term").agg(F.count(F.lit(1)).alias("n")).join(together, "term")
-                 .withColumn("share", F.col("together") / F.col("n")).where(F.col("share") >= GENERALISE))
-        added_kind = len(KINDS) + (F.col("share") >= REMOVE).cast("int")
-        marked = places.join(share, "term").select("row", F.struct("start", added_kind.alias("kind"), "end").alias("span"))
+        # Most candidates are common words, so they are counted first and only disclosing ones are located.
+        counted = rows.select("text").mapInArrow(
+            lambda batches, wanted=np.sort(hashes): _term_counts(batches, wanted), "term bigint, n bigint")
+        shares = (counted.groupBy("term").agg(F.sum("n").alias("n")).join(together, "term")
+                  .select("term", (F.col("together") / F.col("n")).alias("share")).where(F.col("share") >= GENERALISE)
+                  .collect())
+        if not shares:
+            continue
+        removed = [r.term for r in shares if r.share >= REMOVE]
+        wanted = np.sort(np.array([r.term for r in shares], np.int64).view(np.uint64))
+        places = rows.select("text", "row").mapInArrow(
+            lambda batches, wanted=wanted: _occurrences(batches, wanted), "row bigint, term bigint, start int, end int")
+        remove = spark.createDataFrame([(t, len(ADDED_KINDS) - 1) for t in removed], "term bigint, step int")
+        marked = (places.join(remove, "term", "left").select("row", F.struct(
+            "start", (F.lit(len(KINDS)) + F.coalesce("step", F.lit(0))).alias("kind"), "end").alias("span")))
         added = marked if added is None else added.unionByName(marked)
     base = found.select("row", "id", F.col("spans").alias("base"))
     if added is None:
