@@ -224,3 +224,7 @@ def run_top_stores_with_floor_lookup(spark: SparkSession, base_dir: str) -> Data
 
 def run_top_stores_keep_unsold(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_stores_keep_unsold(tables.store_sales(spark, base_dir), tables.stores(spark, base_dir))
+
+
+def run_least_sold_items_in_top_stores_by_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    return least_sold_items_in_top_stores_by_lists(tables.store_sales(spark, base_dir))
