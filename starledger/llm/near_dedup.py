@@ -12,17 +12,20 @@ have a Jaccard similarity of at least 0.75, and linked documents form groups.
 * Equal sets are one class from here on, so thousands of exact copies cost one
   row. Classes that agree in a whole band of slots share a bucket.
 * In a bucket all classes are compared with its smallest one, on their full
-  sets. Only where a bucket still holds several groups after that are the
-  classes of different groups compared with each other.
+  sets, and where that leaves several groups, with one of the largest group.
+  Classes of groups still apart are compared with each other only where their
+  distances to that one, and the shingles they share with other groups, allow a link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.components import component_labels
@@ -36,6 +39,8 @@ BANDS, BAND_SLOTS = 32, 4
 SLOTS = BANDS * BAND_SLOTS
 # Rows of one numpy run; an element keeps the other 52 bits of its hash.
 ROW_BITS = 12
+# 64-bit words of the bitmap that stands for a set when candidates are sifted.
+BITMAP_WORDS = 16
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -104,20 +109,53 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for rows, row, element in shingle_sets(batch.column(1)):
+            bitmap = np.zeros(rows * BITMAP_WORDS, np.uint64)
+            word = row * BITMAP_WORDS + ((element >> np.uint64(6)) % np.uint64(BITMAP_WORDS)).astype(np.int64)
+            np.bitwise_or.at(bitmap, word, np.uint64(1) << (element & np.uint64(63)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(done, rows), _list_column(element, np.bincount(row, minlength=rows))],
-                names=["id", "shingles"])
+                [batch.column(0).slice(done, rows), _list_column(element, np.bincount(row, minlength=rows)),
+                 _list_column(bitmap.view(np.int64), np.full(rows, BITMAP_WORDS))],
+                names=["id", "shingles", "bitmap"])
             done += rows
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose full sets are similar enough."""
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the sizes of the overlap and the union of their full sets."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("in_a")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("in_b")), "b")
-            .select("a", "b", F.size("in_a").alias("n_a"), F.size("in_b").alias("n_b"),
+            .select("a", "b", (F.size("in_a") + F.size("in_b")).alias("sizes"),
                     F.size(F.array_intersect("in_a", "in_b")).alias("shared")))
-    return both.where(100 * F.col("shared") >= MIN_PERCENT * (F.col("n_a") + F.col("n_b") - F.col("shared"))) \
-        .select("a", "b")
+    return both.select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("union"))
+
+
+def _most_shared(a: str, b: str) -> Column:
+    """A bound on the overlap of two sets: each bit that only one bitmap has stands for a shingle only that set has."""
+    def without(x: str, y: str) -> Column:
+        own = [F.bit_count(F.col(f"{x}_bitmap")[k].bitwiseAND(F.bitwise_not(F.col(f"{y}_bitmap")[k])))
+               for k in range(BITMAP_WORDS)]
+        return F.col(f"{x}_n") - reduce(add, own)
+
+    return F.least(without(a, b), without(b, a))
+
+
+def _links(overlaps: DataFrame) -> DataFrame:
+    return overlaps.where(100 * F.col("shared") >= MIN_PERCENT * F.col("union")).select("a", "b")
+
+
+def _with_leader(members: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of every member of a neighbourhood and its leader."""
+    return (members.where(F.col("id") != F.col("leader"))
+            .select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct())
+
+
+def _undecided(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(leader, id, component, main) in neighbourhoods that hold several groups by ``links``; main is the largest."""
+    labels = component_labels(links, "a", "b").withColumnRenamed("vertex", "id")
+    grouped = members.join(labels, "id", "left").select("leader", "id", F.coalesce("component", "id").alias("component"))
+    several = (grouped.groupBy("leader", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("leader").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("n", "component")).alias("most"))
+               .where(F.col("groups") > 1).select("leader", F.col("most.component").alias("main")))
+    return staged(grouped.join(several, "leader"), "undecided")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,42 +178,57 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .select("id", F.explode("bands").alias("bucket")))
     leaders = (dealt.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
                .where(F.col("leader") < F.col("last")).select("bucket", "leader"))
-    members = staged(dealt.join(leaders, "bucket").distinct(), "buckets")
+    # Two documents with a common bucket are in the neighbourhood of its leader.
+    members = staged(dealt.join(leaders, "bucket").select("leader", "id").distinct(), "neighbourhoods")
 
     involved = members.select("id").distinct()
     sets = staged(texts.join(involved, "id", "left_semi").mapInArrow(
-        _with_sets, f"id {id_type}, shingles array<bigint>").dropDuplicates(["id"]), "shingle-sets")
-    compared = staged(members.where(F.col("id") != F.col("leader"))
-                      .select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
-    links = staged(_verified(compared, sets), "links")
-    labels = component_labels(links, "a", "b")
-
-    # Buckets that still hold several groups: compare across the groups.
-    grouped = (members.join(labels.withColumnRenamed("vertex", "id"), "id", "left")
-               .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-    mixed_buckets = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                     .where(F.col("low") < F.col("high")).select("bucket"))
-    open_members = staged(grouped.join(mixed_buckets, "bucket", "left_semi"), "open-buckets")
-    # A shingle that only one document has can be in no overlap. What a document shares
-    # with all others bounds its overlap with each, so most pairs need no comparison; and
-    # the smaller document of a link must share six sevenths of its own shingles.
-    open_sets = sets.join(open_members.select("id").distinct(), "id", "left_semi")
-    alone = (open_sets.select("id", F.explode("shingles").alias("shingle"))
-             .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"))
-             .where(F.col("n") == 1).groupBy("id").agg(F.count(F.lit(1)).alias("alone")))
-    sizes = (open_sets.select("id", F.size("shingles").cast("long").alias("n")).join(alone, "id", "left")
-             .select("id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("shared")))
-    sized = staged(open_members.join(sizes, "id"), "open-sizes")
-    smaller = (sized.where((100 + MIN_PERCENT) * F.col("shared") >= 2 * MIN_PERCENT * F.col("n"))
-               .select("bucket", *[F.col(c).alias(f"a_{c}") for c in ("id", "component", "n", "shared")]))
-    larger = sized.select("bucket", *[F.col(c).alias(f"b_{c}") for c in ("id", "component", "n", "shared")])
-    across = (smaller.join(larger, "bucket")
-              .where((F.col("a_component") != F.col("b_component")) & (F.col("a_n") <= F.col("b_n"))
-                     & ((100 + MIN_PERCENT) * F.least("a_shared", "b_shared")
-                        >= MIN_PERCENT * (F.col("a_n") + F.col("b_n"))))
+        _with_sets, f"id {id_type}, shingles array<bigint>, bitmap array<bigint>").dropDuplicates(["id"]),
+        "shingle-sets")
+    overlaps = staged(_overlaps(_with_leader(members), sets), "overlaps")
+    open_members = _undecided(members, _links(overlaps))
+
+    # Where several groups are left, the first document of the largest one leads next.
+    members = staged(open_members.select(F.col("main").alias("leader"), "id").distinct(), "neighbourhoods")
+    more = _with_leader(members).join(overlaps, ["a", "b"], "left_anti")
+    overlaps = overlaps.unionByName(staged(_overlaps(more, sets), "overlaps"))
+    links = _links(overlaps)
+    open_members = _undecided(members, links)
+
+    # Only shingles found in several groups can be in an overlap across groups. How many of
+    # them a document has bounds its overlap with each document of another group, and a
+    # linked one has three quarters of its own shingles in the overlap.
+    elements = (sets.drop("bitmap").join(open_members.select("id", "component").distinct(), "id")
+                .select("id", "component", F.size("shingles").alias("n"),
+                        F.explode("shingles").alias("shingle")))
+    in_several = (elements.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                  .where(F.col("low") < F.col("high")).select("shingle"))
+    sizes = (elements.join(in_several, "shingle", "left_semi").groupBy("id", "n")
+             .agg(F.count(F.lit(1)).alias("shared")).where(100 * F.col("shared") >= MIN_PERCENT * F.col("n")))
+    # The Jaccard distance is a metric: two linked documents are about as far from their
+    # leader as each other. In rings as wide as a link may be long, only documents of the
+    # same or the next ring are compared, and none of the largest group with its own kind.
+    # Bitmaps then sift the pairs before the full sets are compared.
+    ring = (100 * (F.col("union") - F.col("shared")) / ((100 - MIN_PERCENT) * F.col("union"))).cast("int")
+    sized = staged(open_members.join(sizes.join(sets.select("id", "bitmap"), "id"), "id")
+                   .select("*", F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
+                   .join(overlaps.select("a", "b", ring.alias("ring")), ["a", "b"], "left")
+                   .select("leader", F.coalesce("ring", F.lit(0)).alias("ring"), "main", "id", "component", "n",
+                           "shared", "bitmap"), "open-sizes")
+    facts = ["id", "component", "n", "shared", "bitmap"]
+    outside = (sized.where(F.col("component") != F.col("main"))
+               .select("leader", F.explode(F.array(*[F.col("ring") + k for k in (-1, 0, 1)])).alias("ring"),
+                       *[F.col(c).alias(f"a_{c}") for c in facts]))
+    others = sized.select("leader", "ring", *[F.col(c).alias(f"b_{c}") for c in facts])
+    least_shared = MIN_PERCENT * (F.col("a_n") + F.col("b_n"))
+    across = (outside.join(others, ["leader", "ring"])
+              .where((F.col("a_component") != F.col("b_component"))
+                     & ((100 + MIN_PERCENT) * F.least("a_shared", "b_shared") >= least_shared)
+                     & ((100 + MIN_PERCENT) * _most_shared("a", "b") >= least_shared))
               .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
-              .join(compared, ["a", "b"], "left_anti"))
-    links = links.unionByName(staged(_verified(across, sets), "links"))
+              .join(overlaps, ["a", "b"], "left_anti"))
+    across = staged(across, "pairs-across")
+    links = links.unionByName(staged(_links(_overlaps(across, sets)), "links"))
     labels = component_labels(links, "a", "b")
 
     found = (classes.join(labels.withColumnRenamed("vertex", "rep"), "rep", "left")
