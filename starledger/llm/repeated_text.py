@@ -194,7 +194,8 @@ def repeated_runs(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     anchors = (cut.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"),
                                          F.max("content").alias("high"))
                .where(F.col("n") > 1).select("anchor", (F.col("low") < F.col("high")).alias("several")))
-    repeated = staged(cut.join(anchors, "anchor"), "repeated-anchors")
+    # Written first, so that the join is free to split the rows of a very common substring.
+    repeated = staged(cut.join(sized(staged(anchors, "common-anchors")), "anchor"), "repeated-anchors")
     several = (repeated.where("several").groupBy("anchor", "content")
                .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "strings")).alias("place")))
     several = staged(several, "different-stretches")
