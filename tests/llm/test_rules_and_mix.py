@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -69,6 +70,81 @@ def test_licences_by_sentence_rules(spark):
     assert all(re.search(license_rules.CUE, text.lower()) for texts in license_rules.SENTENCES.values() for text in texts)
 
 
+# Licence notices as they stand in files, wrapped and in comments.
+NOTICES = {
+    "Apache-2.0": """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.""",
+    "GPL-3.0-or-later": """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */""",
+    "GPL-2.0-only": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "CC0-1.0": """To the extent possible under law, Some One has waived all copyright
+and related or neighboring rights to This Work.""",
+}
+NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+NOTICES["GPL-2.0-or-later"] = NOTICES["GPL-3.0-or-later"].replace("software:", "software;").replace(
+    "Foundation, either version 3", "Foundation; either version 2")
+NOTICES["AGPL-3.0-or-later"] = NOTICES["GPL-3.0-or-later"].replace("GNU General", "GNU Affero General")
+NOTICES["LGPL-3.0-or-later"] = NOTICES["LGPL-2.1-or-later"].replace("2.1", "3")
+NOTICES["LGPL-2.0-or-later"] = NOTICES["LGPL-2.1-or-later"].replace("2.1", "2").replace("Lesser", "Library")
+
+
+def licences(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [r.licenses for r in sorted(license_rules.recognised_licenses(docs).collect())]
+
+
+def test_every_licence_rule_finds_its_wrapped_notice(spark):
+    assert licences(spark, [f"Some file\n\n{notice}\n\nMore text." for notice in NOTICES.values()]) == list(NOTICES)
+    # Every rule, on its sentences wrapped after few words.
+    cases = [(name, "\n".join(textwrap.fill(license_rules.SENTENCES[x][0].replace("*", "Some One"), 40) for x in ids))
+             for name, ids in license_rules.RULES]
+    assert licences(spark, [text for _, text in cases]) == [name for name, _ in cases]
+
+
 def test_page_text_keeps_the_article_alone(spark):
     article = ("<article class=post><header><h1>A title</h1></header><p>One &amp; two <a href=x>linked</a>\n words<br>on."
                "<p>Short.</p><div class='share'>Share me</div><section id=comments><p>First!</p></section></article>")
