@@ -145,6 +145,10 @@ def test_every_licence_rule_finds_its_wrapped_notice(spark):
     assert licences(spark, [text for _, text in cases]) == [name for name, _ in cases]
 
 
+def test_licences_on_one_line_and_wrapped_in_one_text(spark):
+    assert licences(spark, [f"Notes\nThis work is licensed under CC BY 4.0.\n{NOTICES['MIT']}"]) == ["CC-BY-4.0,MIT"]
+
+
 def test_page_text_keeps_the_article_alone(spark):
     article = ("<article class=post><header><h1>A title</h1></header><p>One &amp; two <a href=x>linked</a>\n words<br>on."
                "<p>Short.</p><div class='share'>Share me</div><section id=comments><p>First!</p></section></article>")
