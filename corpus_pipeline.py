@@ -16,6 +16,10 @@ from starledger.llm.queries import fitted_votes, token_shards
 from starledger.llm.storage import sized, staged
 
 
+# Ids can be missing or repeated, so rows are told apart by a key of their own.
+KEY = "__key"
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose labelled neighbours vote for them."""
     scored = quality_vote.quality_scores(docs, fitted_votes(spark, docs, sf_dir), columns=docs.columns)
@@ -23,15 +27,20 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    groups = near_dedup.near_duplicate_groups(docs)
-    return _without(docs, groups.where(~F.col("kept")), "near-duplicates")
+    """One document of each near-duplicate group, the one with the smallest id; rows without an id come last."""
+    keyed = _keyed(docs)
+    groups = staged(near_dedup.near_duplicate_groups(keyed, id_col=KEY).select(KEY, "component_id")
+                    .join(keyed.select(KEY, "doc_id"), KEY), "near-duplicate-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.col(KEY).alias("key"))
+    first = groups.groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first.key").alias(KEY))
+    return _without(keyed, groups.join(first, KEY, "left_anti"), "near-duplicates")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark phrase."""
-    matches = phrase_index.benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, matches.where(F.col("n_hit") > 0), "contaminated")
+    keyed = _keyed(docs)
+    matches = phrase_index.benchmark_matches(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=KEY)
+    return _without(keyed, matches.where(F.col("n_hit") > 0), "contaminated")
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +53,14 @@ def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return token_shards(docs)
 
 
-def _without(docs: DataFrame, dropped: DataFrame, label: str) -> DataFrame:
-    ids = staged(dropped.select("doc_id").distinct(), label)
-    return docs.join(sized(ids), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key per row, written once so that every later use reads the same keys."""
+    return staged(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame, label: str) -> DataFrame:
+    keys = staged(dropped.select(KEY), label)
+    return keyed.join(sized(keys), KEY, "left_anti").drop(KEY)
 
 
 STAGES = [
