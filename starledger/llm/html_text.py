@@ -9,7 +9,12 @@ text, and at a border the nearer neighbour decides.
 Elements that never hold an article's text (menus, page headers, footers,
 sidebars, forms, adverts, notices, reader comments) are boilerplate from the
 start, whatever they read like. Where a page marks its article, blocks outside
-it are boilerplate and running text inside it needs no stop words.
+it are boilerplate and running text inside it needs no stop words. An article
+inside a wrapper with a telling class name is judged afresh, and counts unless
+the page has running text in an article with fewer such wrappers.
+
+The stop words are those of four languages. Text in another script, and pages
+most of whose long text has few of them, are judged by length and links alone.
 """
 
 from __future__ import annotations
@@ -33,6 +38,9 @@ al con del el ella en es esta la las lo los más no para pero por que se sin su
 STOP_SHARE = 0.2
 LONG_BLOCK = 70
 MOST_LINK_SHARE = 0.5
+# Letters of scripts that none of the stop words is written in, and those that say as much as two others.
+OTHER_SCRIPT = re.compile("[\u0370-\u1dff\u2c00-\u2dff\u3040-\ud7ff\uf900-\ufdff\U00010000-\U0001efff\U00020000-\U0003ffff]")
+WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7a3\uf900-\ufaff\U00020000-\U0003ffff]")
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)
     |<(?P<close>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+|[^>]*+)(?:>|\Z)""",
@@ -46,7 +54,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 BOILERPLATE = frozenset("nav footer aside form menu dialog button head".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words of class and id names that mark boilerplate; in an article element only the second list does.
-NAMED = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*
+# A name like has-sidebar tells what else the page has.
+NAMED = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?<!has[_-])(?<!with[_-])(?<!no[_-])(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*
     |banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|menu|nav|navbar|navigation|breadcrumbs?|sidebar
     |footer|header|comments?|disqus|share|sharing|social|related|login|signup|search|widget|toolbar|pagination
     |complementary|contentinfo)(?![a-z])""", re.IGNORECASE | re.VERBOSE)
@@ -62,6 +71,7 @@ class Block:
     tag: str
     boilerplate: bool
     in_article: bool
+    wrappers: int
     parts: list[str] = field(default_factory=list)
     link_characters: int = 0
 
@@ -70,19 +80,37 @@ class Block:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
-def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
-    if name in BOILERPLATE or name == "header" and not in_article:
-        return True
-    if not attributes or name in ("html", "body", "main"):
-        return False
-    return bool((NAMED_ARTICLE if name == "article" else NAMED).search(attributes) or HIDDEN.search(attributes))
+
+@dataclass(frozen=True)
+class Place:
+    """What the open elements say about the text in them."""
+
+    # Boilerplate for good, or by a class name that an article inside can overrule.
+    never_text: bool = False
+    named: bool = False
+    in_article: bool = False
+    # Overruled class names.
+    wrappers: int = 0
+
+    @property
+    def boilerplate(self) -> bool:
+        return self.never_text or self.named
+
+    def inside(self, name: str, attributes: str) -> Place:
+        article = name in ("article", "main")
+        never = (name in BOILERPLATE or name == "header" and not self.in_article
+                 or bool(attributes) and name not in ("html", "body", "main") and bool(HIDDEN.search(attributes)))
+        named = (bool(attributes) and name not in ("html", "body", "main")
+                 and bool((NAMED_ARTICLE if name == "article" else NAMED).search(attributes)))
+        return Place(self.never_text or never, named or self.named and not article, self.in_article or article,
+                     self.wrappers + (self.named and article))
 
 
 def blocks_of(page: str) -> list[Block]:
     """The page's blocks in order, those without text included."""
-    # Open elements: (name, boilerplate so far, in an article so far).
-    stack = [("", False, False)]
-    blocks = [Block("", False, False)]
+    # Open elements and what they say so far.
+    stack = [("", Place())]
+    blocks = [Block("", False, False, 0)]
     links, at = 0, 0
 
     def add(text: str) -> None:
@@ -114,36 +142,62 @@ def blocks_of(page: str) -> list[Block]:
         elif name not in EMPTY:
             if not inline and stack[-1][0] == "p":
                 stack.pop()
-            _, boilerplate, in_article = stack[-1]
-            boilerplate = boilerplate or _is_boilerplate(name, match["attributes"], in_article)
+            place = stack[-1][1].inside(name, match["attributes"])
             # Inline elements matter only where they start boilerplate, such as a hidden span.
-            if not inline or boilerplate != stack[-1][1]:
-                stack.append((name, boilerplate, in_article or name in ("article", "main")))
-        if not inline or blocks[-1].boilerplate != stack[-1][1]:
+            if not inline or place.boilerplate != stack[-1][1].boilerplate:
+                stack.append((name, place))
+        place = stack[-1][1]
+        if not inline or blocks[-1].boilerplate != place.boilerplate:
             if not inline:
                 links = 0
-            blocks.append(Block(name if not match["close"] else "", *stack[-1][1:]))
+            blocks.append(Block(name if not match["close"] else "", place.boilerplate, place.in_article, place.wrappers))
     add(page[at:])
     return blocks
 
 
+def _length(text: str) -> int:
+    """Characters, those of Chinese, Japanese and Korean counted twice."""
+    return len(text) + (0 if text.isascii() else len(WIDE.findall(text)))
+
+
+def _stop_share(text: str) -> float | None:
+    """The share of stop words; None for a text in a script without any."""
+    if not text.isascii() and 2 * len(OTHER_SCRIPT.findall(text)) > sum(map(str.isalpha, text)):
+        return None
+    words = text.lower().split()
+    return sum(w in STOP_WORDS for w in words) / len(words)
+
+
 def main_text(page: str) -> str:
     """The article's blocks, one per line."""
     blocks = [(b, t) for b in blocks_of(page) if (t := b.text)]
-    marked = any(b.in_article and not b.boilerplate for b, _ in blocks)
+    lengths = [_length(t) for _, t in blocks]
+    link_shares = [b.link_characters / len(t) for b, t in blocks]
+    stop_shares = [_stop_share(t) for _, t in blocks]
+    running = [not b.boilerplate and n >= LONG_BLOCK and links <= MOST_LINK_SHARE
+               for (b, _), n, links in zip(blocks, lengths, link_shares, strict=True)]
+    in_articles = [(not long, b.wrappers) for (b, _), long in zip(blocks, running, strict=True)
+                   if b.in_article and not b.boilerplate]
+    marked = bool(in_articles)
+    most_wrappers = min(in_articles)[1] if marked else 0
+    # Whether the stop words are those of the page's language.
+    known = [(n, share >= STOP_SHARE) for n, share, long in zip(lengths, stop_shares, running, strict=True)
+             if long and share is not None]
+    fitting = 2 * sum(n for n, fits in known if fits) >= sum(n for n, _ in known)
     labels: list[bool | None] = []
-    for block, text in blocks:
-        words = text.lower().split()
-        stop_share = sum(w in STOP_WORDS for w in words) / len(words)
-        link_share = block.link_characters / len(text)
-        if block.boilerplate or marked and not block.in_article:
+    for (block, _), length, link_share, stop_share in zip(blocks, lengths, link_shares, stop_shares, strict=True):
+        if block.boilerplate or marked and (not block.in_article or block.wrappers > most_wrappers):
             labels.append(False)
         elif link_share > MOST_LINK_SHARE:
             labels.append(False if block.tag in ("li", "td", "div", "ul") else None)
-        elif marked or len(text) >= LONG_BLOCK and stop_share >= STOP_SHARE:
+        elif marked:
+            labels.append(True)
+        elif length < LONG_BLOCK:
+            labels.append(None)
+        elif stop_share is None or not fitting or stop_share >= STOP_SHARE:
             labels.append(True)
         else:
-            labels.append(None if len(text) < LONG_BLOCK or stop_share >= STOP_SHARE / 2 else False)
+            labels.append(None if stop_share >= STOP_SHARE / 2 else False)
     # Nearest decided block before and after each one; the page's ends count as boilerplate.
     count = len(labels)
     before, after = [(-1, False)] * count, [(count, False)] * count

@@ -165,6 +165,26 @@ def test_page_text_keeps_the_article_alone(spark):
     assert got[3] == got[4] == got[5] == ("", 0)
 
 
+def test_page_text_in_languages_without_stop_words():
+    texts = ["Вчера в городе открылась новая библиотека, и первые читатели пришли туда ещё до рассвета, чтобы занять места.",
+             "Wczoraj otwarto nową bibliotekę miejską, gdzie pierwsi czytelnicy czekali już przed świtem, żeby zająć miejsca.",
+             "昨天，城里的新图书馆正式开放，第一批读者天还没亮就来到门口排队，希望能够找到一个靠窗的座位安静地读书。"]
+    for text in texts:
+        page = f"<body><ul class=menu><li><a href=/>Home</a></ul><p>{text}</p><p>{text}</p><div><a href=y>Imprint</a></div>"
+        assert html_text.main_text(page) == f"{text}\n{text}"
+
+
+def test_article_inside_a_wrapper_with_a_telling_name():
+    text = "This is the text of an article that is long enough to be seen as running text by the rules."
+    more = "<div class=related><article><p>Another article that this page only wants to point its readers to, at length.</p></article></div>"
+    for name in ("layout has-sidebar", "sidebar layout"):
+        page = f"<body><div class='{name}'><article><p>{text}</p><p>Short.</p><div class=share>Share</div>{more}</article></div>"
+        assert html_text.main_text(page) == f"{text}\nShort."
+    assert html_text.main_text(f"<body><article><p>{text}</p></article>{more}") == text
+    assert html_text.main_text(f"<body><div class='has-sidebar'><p>{text}</p></div>") == text
+    assert html_text.main_text(f"<body><nav><article><p>{text}</p></article></nav>") == ""
+
+
 def spans(text):
     found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     found += [(m.start(), 1, m.end()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
