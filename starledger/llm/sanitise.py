@@ -4,18 +4,20 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by
 their form; each different value is a protected entity. The words around its
 mentions are then weighed over the whole corpus: a term discloses an entity as
 far as its occurrences are occurrences next to that entity, P(entity | term).
+Occurrences with the same words around them are copies and count as one.
 From one half on the term is generalised (replaced by a placeholder), from nine
 tenths on it is removed, wherever it stands.
 
 A single mention proves nothing, as every word next to it would be suspect, and
 neither do copies of one text. So a term must stand next to the entity in at
-least three different surroundings, and most of the mentions must differ.
+least three different surroundings.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.storage import staged
-from starledger.llm.words import ALPHANUMERIC, row_runs, text_bytes, words_of
+from starledger.llm.words import ALPHANUMERIC, Words, mixed, row_runs, text_bytes, words_of
 
 KINDS = ("email", "ip", "card", "phone")
 ADDED_KINDS = ("general", "remove")
 GENERALISE, REMOVE = 0.5, 0.9
 LEAST_SURROUNDINGS = 3
 NEAR_WORDS, NEAR_CHARACTERS = 6, 120
-# Terms looked for in one pass over the texts.
-PASS_TERMS = 2_000_000
+# Marks kept for the terms looked for in one pass over the texts, in groups of 64.
+PASS_GROUPS = 2_000_000
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -88,22 +90,36 @@ def base_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def surroundings(text: str, start: int, end: int) -> list[str]:
-    """The nearest words on both sides of a mention, ASCII capitals made small; plain numbers are left out."""
-    left = TERM.findall(text[max(0, start - NEAR_CHARACTERS): start])[-NEAR_WORDS:]
-    right = TERM.findall(text[end: end + NEAR_CHARACTERS])[:NEAR_WORDS]
-    return [w.encode().lower().decode() for w in left + right if not w.isdigit()]
+def surroundings(text: str, start: int, end: int) -> list[tuple[str, int]]:
+    """The nearest words on both sides of a mention, each with a hash of the words around it.
+
+    ASCII capitals are made small; plain numbers are left out.
+    """
+    near = [min(NEAR_WORDS, len(TERM.findall(part)))
+            for part in (text[max(0, start - NEAR_CHARACTERS): start], text[end: end + NEAR_CHARACTERS])]
+    left, entity, right = (TERM.findall(part) for part in (
+        text[max(0, start - 2 * NEAR_CHARACTERS): start], text[start:end], text[end: end + 2 * NEAR_CHARACTERS]))
+    words = [w.encode().lower().decode() for w in left + entity + right]
+    after = len(left) + len(entity)
+    return [(words[k], _hash_of(words[max(0, k - NEAR_WORDS): k + NEAR_WORDS + 1]))
+            for k in (*range(len(left) - near[0], len(left)), *range(after, after + near[1])) if not words[k].isdigit()]
+
+
+def _hash_of(words: list[str]) -> int:
+    return int.from_bytes(blake2b(" ".join(sorted(words)).encode(), digest_size=8).digest(), "big", signed=True)
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    mention = pa.list_(pa.struct([("entity", pa.string()), ("terms", pa.list_(pa.string()))]))
+    near = pa.struct([("term", pa.string()), ("around", pa.int64())])
+    mention = pa.list_(pa.struct([("entity", pa.string()), ("terms", pa.list_(near))]))
     for batch in batches:
         spans, mentions = [], []
         for value in batch.column(0):
             text = value.as_py() or ""
             found = base_spans(text)
             spans.append([{"start": a, "kind": k, "end": b} for a, k, b in found])
-            mentions.append([{"entity": text[a:b], "terms": surroundings(text, a, b)} for a, _, b in found])
+            mentions.append([{"entity": text[a:b], "terms": [{"term": term, "around": around} for term, around in surroundings(text, a, b)]}
+                             for a, _, b in found])
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[1:], pa.array(spans, pa.list_(pa.struct(
                 [("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))), pa.array(mentions, mention)],
@@ -115,21 +131,39 @@ def term_hashes(terms: list[str]) -> np.ndarray:
     return words_of(data, offsets, ALPHANUMERIC).hash
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """How often each of the terms with these (sorted) hashes occurs; one row per term and task."""
-    total = np.zeros(len(hashes), np.int64)
+def _around(words: Words, hit: np.ndarray) -> np.ndarray:
+    """A hash of the words around each of the words numbered ``hit``, whatever their order."""
+    total = np.append(np.uint64(0), np.cumsum(mixed(words.hash), dtype=np.uint64))
+    row = words.row[hit]
+    first = np.maximum(hit - NEAR_WORDS, np.searchsorted(words.row, row))
+    last = np.minimum(hit + NEAR_WORDS + 1, np.searchsorted(words.row, row, side="right"))
+    return mixed(total[last] - total[first])
+
+
+def _term_marks(batches: Iterator[pa.RecordBatch], hashes: np.ndarray, groups: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each of the terms with these (sorted) hashes, marks at places dealt by its surroundings.
+
+    A term has 64 places for each of its ``groups``; surroundings that are equal share one.
+    """
+    start = np.append(0, np.cumsum(groups))
+    marks = np.zeros(64 * start[-1], np.bool_)
     for batch in batches:
         data, offsets = text_bytes(batch.column(0))
         for a, b in row_runs(offsets):
-            found = words_of(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], ALPHANUMERIC).hash
-            at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
-            total += np.bincount(at[hashes[at] == found], minlength=len(hashes))
-    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)[total > 0]), pa.array(total[total > 0])],
-                                     names=["term", "n"])
+            words = words_of(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], ALPHANUMERIC)
+            at = np.minimum(np.searchsorted(hashes, words.hash), len(hashes) - 1)
+            hit = np.flatnonzero(hashes[at] == words.hash)
+            at = at[hit]
+            marks[64 * start[at] + (_around(words, hit) % (64 * groups[at]).astype(np.uint64)).astype(np.int64)] = True
+    packed = np.packbits(marks).view(np.int64)
+    used = np.flatnonzero(packed)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.repeat(hashes, groups)[used].view(np.int64)), pa.array(used), pa.array(packed[used])],
+        names=["term", "place", "marks"])
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Where the terms with these (sorted) hashes stand, in code points."""
+    """Where the terms with these (sorted) hashes stand, in code points, and a hash of the words around them."""
     for batch in batches:
         data, offsets = text_bytes(batch.column(0))
         for a, b in row_runs(offsets):
@@ -142,15 +176,15 @@ def _occurrences(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Itera
             start, end = (points[x[hit]] - points[borders[row]] for x in (words.start, words.end))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1).slice(a, b - a).take(pa.array(row)), pa.array(words.hash[hit].view(np.int64)),
-                 pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32))], names=["row", "term", "start", "end"])
+                 pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(_around(words, hit).view(np.int64))],
+                names=["row", "term", "start", "end", "around"])
 
 
 def disclosing_terms(mentions: DataFrame) -> DataFrame:
-    """(term, together): the most mentions of one entity that the term stands next to, if they differ enough."""
-    each = mentions.select("entity", F.xxhash64("terms").alias("around"), F.explode(F.array_distinct("terms")).alias("term"))
-    pairs = (each.groupBy("entity", "term", "around").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("different"), F.sum("n").alias("together")))
-    return (pairs.where((F.col("different") >= LEAST_SURROUNDINGS) & (2 * F.col("different") > F.col("together")))
+    """(term, together): in how many different surroundings the term stands next to one entity, if they are enough."""
+    return (mentions.select("entity", F.explode("terms").alias("near")).select("entity", "near.*").distinct()
+            .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
+            .where(F.col("together") >= LEAST_SURROUNDINGS)
             .groupBy("term").agg(F.max("together").alias("together")))
 
 
@@ -167,30 +201,42 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = rows.schema["id"].dataType.simpleString()
     span = "array<struct<start:int,kind:int,end:int>>"
     found = staged(rows.mapInArrow(_found, f"row bigint, id {kind}, spans {span}, "
-                                           "mentions array<struct<entity:string,terms:array<string>>>"), "personal-data")
+                                           "mentions array<struct<entity:string,terms:array<struct<term:string,around:bigint>>>>"),
+                   "personal-data")
     terms = staged(disclosing_terms(found.select(F.explode("mentions").alias("m")).select("m.*")), "disclosing-terms")
-    slices = -(-terms.count() // PASS_TERMS)
+    # Four places for each surrounding: where the marks are more than twice as many, P(entity | term) is below one half.
+    groups = F.ceil(F.col("together") / 16)
+    slices = -(-(terms.agg(F.sum(groups)).first()[0] or 0) // PASS_GROUPS)
     added = None
     for k in range(slices):
-        part = terms.where(F.pmod(F.xxhash64("term"), F.lit(slices)) == k).collect()
+        part = terms.where(F.pmod(F.xxhash64("term"), F.lit(slices)) == k).select("term", "together", groups.alias("n")).collect()
+        if not part:
+            continue
         hashes = term_hashes([r.term for r in part])
         together = spark.createDataFrame(
             [(int(h), r.together) for h, r in zip(hashes.view(np.int64), part, strict=True)], "term bigint, together bigint")
-        # Most candidates are common words, so they are counted first and only disclosing ones are located.
-        counted = rows.select("text").mapInArrow(
-            lambda batches, wanted=np.sort(hashes): _term_counts(batches, wanted), "term bigint, n bigint")
-        shares = (counted.groupBy("term").agg(F.sum("n").alias("n")).join(together, "term")
-                  .select("term", (F.col("together") / F.col("n")).alias("share")).where(F.col("share") >= GENERALISE)
-                  .collect())
-        if not shares:
+        # Most candidates are common words, so surroundings are estimated first and only likely terms are located.
+        order = np.argsort(hashes)
+        sizes = np.array([r.n for r in part], np.int64)[order]
+        marks = rows.select("text").mapInArrow(
+            lambda batches, wanted=hashes[order], sizes=sizes: _term_marks(batches, wanted, sizes),
+            "term bigint, place bigint, marks bigint")
+        least = (marks.groupBy("term", "place").agg(F.bit_or("marks").alias("marks"))
+                 .groupBy("term").agg(F.sum(F.bit_count("marks")).alias("n")))
+        likely = [r.term for r in least.join(together, "term").where(F.col("together") >= GENERALISE * F.col("n"))
+                  .select("term").collect()]
+        if not likely:
             continue
-        removed = [r.term for r in shares if r.share >= REMOVE]
-        wanted = np.sort(np.array([r.term for r in shares], np.int64).view(np.uint64))
-        places = rows.select("text", "row").mapInArrow(
-            lambda batches, wanted=wanted: _occurrences(batches, wanted), "row bigint, term bigint, start int, end int")
-        remove = spark.createDataFrame([(t, len(ADDED_KINDS) - 1) for t in removed], "term bigint, step int")
-        marked = (places.join(remove, "term", "left").select("row", F.struct(
-            "start", (F.lit(len(KINDS)) + F.coalesce("step", F.lit(0))).alias("kind"), "end").alias("span")))
+        wanted = np.sort(np.array(likely, np.int64).view(np.uint64))
+        places = staged(rows.select("text", "row").mapInArrow(
+            lambda batches, wanted=wanted: _occurrences(batches, wanted),
+            "row bigint, term bigint, start int, end int, around bigint"), "term-places")
+        share = F.col("together") / F.col("n")
+        steps = (places.select("term", "around").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+                 .join(together, "term").where(share >= GENERALISE)
+                 .select("term", F.when(share >= REMOVE, len(ADDED_KINDS) - 1).otherwise(0).alias("step")))
+        marked = (places.join(steps, "term").select("row", F.struct(
+            "start", (F.lit(len(KINDS)) + F.col("step")).alias("kind"), "end").alias("span")))
         added = marked if added is None else added.unionByName(marked)
     base = found.select("row", "id", F.col("spans").alias("base"))
     if added is None:

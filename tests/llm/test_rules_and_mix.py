@@ -222,6 +222,17 @@ def test_terms_that_give_an_entity_away(spark):
     assert got[200].spans == got[201].spans == [] and sanitise.sanitised(None, []) is None
 
 
+def test_copies_do_not_hide_a_disclosing_term(spark):
+    # Made-up mentions of one address. One text has many copies, and so has one in which a common word stands alone.
+    rng = random.Random(11)
+    texts = [f"{sentence(rng, 14)} Quorvane {sentence(rng, 1)} zed.q@mail.org {sentence(rng, 14)}" for _ in range(10)]
+    texts += texts[:1] * 20 + [f"{sentence(rng, 14)} Quorvane {sentence(rng, 14)}"] * 30
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = Counter(texts[r.doc_id][s.start: s.end] for r in sanitise.personal_spans(docs).collect() for s in r.spans
+                    if s.kind == len(sanitise.KINDS) + sanitise.ADDED_KINDS.index("remove"))
+    assert found["Quorvane"] == len(texts)
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(10)
     rows = [(k, sentence(rng, rng.randint(1, 60)), rng.choice(["a", "b", "b", "b", "c", None])) for k in range(900)]
