@@ -6,6 +6,9 @@ quantile sketches per language and source, the sources' sketches are merged
 into one per language, and a document is rejected when a measure lies far
 outside the middle half both for its source and for its language.
 
+How far is counted in quartile distances, of a fixed size at least. Where texts
+are more alike than that, the limit is a fixed distance from their quartiles.
+
 Everything here is a DataFrame expression; no text leaves the JVM.
 """
 
