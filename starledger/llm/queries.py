@@ -16,12 +16,14 @@ from starledger.llm import (
     quality_vote,
     repeated_text,
     sanitise,
+    sequence_packing,
     source_mix,
     token_grammar,
 )
 from starledger.session import fresh_path
 
 TOKENIZER = "byte_bpe_50k.json"
+PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -119,3 +121,9 @@ def run_benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def run_sequence_packing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of every document lies in sequences of 2048 tokens."""
+    pieces = sequence_packing.packed_pieces(_documents(spark, base_dir), os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
