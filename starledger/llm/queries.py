@@ -18,12 +18,14 @@ from starledger.llm import (
     sanitise,
     sequence_packing,
     source_mix,
+    token_alignment,
     token_grammar,
 )
 from starledger.session import fresh_path
 
 TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -127,3 +129,9 @@ def run_sequence_packing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2048 tokens."""
     pieces = sequence_packing.packed_pieces(_documents(spark, base_dir), os.path.join(os.environ["TOKENIZER_DIR"], PACKING_TOKENIZER))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def run_token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer line up in every document, and how common its links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.aligned_documents(_documents(spark, base_dir), os.path.join(folder, TOKENIZER), os.path.join(folder, PIECE_MODEL))
