@@ -19,3 +19,11 @@ AS_OF = 2452640
 PHI = 0.001
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
+# Stock-outs: an item sells regularly on so many days; a gap counts beyond so many usual ones.
+REGULAR_DAYS, STOCKOUT_GAPS = 10, 4
+# Least-sold items per store when stores are compared.
+SLOW_ITEMS = 100
+# Item pairs of a state are on this share of its baskets, as 1 in so many, and on two at least.
+AFFINITY_ONE_IN, AFFINITY_LEAST = 1000, 2
+# Ranges that the revenue index is asked for: those of the reports, the whole history and its first 1,501 days.
+INDEXED_RANGES = [(REPORT_START, REPORT_END), (DAYS_START, DAYS_END), (2450815, 2452815), (2450815, 2452315)]

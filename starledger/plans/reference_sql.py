@@ -8,12 +8,14 @@ them on an independent engine and compare.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference statement of the report ``name``."""
-    return resources.files("starledger.plans").joinpath(f"{name}.sql").read_text()
+    """The reference statement of the report ``name``. ``{other}`` in a statement stands for that of another report."""
+    text = resources.files("starledger.plans").joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{([a-z_]{3,})\}", lambda m: reference_sql(m[1]), text)
 
 
 def available() -> list[str]:

@@ -144,6 +144,24 @@ def top_days_by_revenue(sales: DataFrame, k: int = D.K, start: int = D.DAYS_STAR
     return best.select(label_key(DATE).alias("day"), "tax_sum")
 
 
+def joined_floor_totals(totals: DataFrame, stores: DataFrame) -> DataFrame:
+    """Net per store and floor space, from one row per store joined to every matching store row."""
+    dim = sized_broadcast(stores.select(F.col("s_store_sk"), F.col(FLOOR)))
+    joined = totals.join(dim, totals[STORE] == dim["s_store_sk"], "inner")
+    return joined.groupBy(STORE, FLOOR).agg(F.sum("net").cast("decimal(17,2)").alias("net"))
+
+
+def floor_lookup_totals(totals: DataFrame, stores: DataFrame) -> DataFrame:
+    """Net per store with its largest floor space; keys missing on either side drop out."""
+    return join_broadcast_lookup(totals, stores, STORE, "s_store_sk", FLOOR).select(STORE, FLOOR, "net")
+
+
+def all_store_totals(totals: DataFrame, stores: DataFrame) -> DataFrame:
+    """Net per store with a floor space, 0.00 for stores without a total."""
+    zero = F.lit(Decimal("0.00")).cast("decimal(17,2)")
+    return join_shuffle_preserving_dim(totals, stores, STORE, "s_store_sk", FLOOR, "net", zero)
+
+
 def top_stores_with_floor_space(sales: DataFrame, stores: DataFrame, k: int = D.K,
                                 start: int = D.REPORT_START, end: int = D.REPORT_END) -> DataFrame:
     """Top k (store, floor space) groups by net paid after joining every matching store row.
@@ -153,10 +171,7 @@ def top_stores_with_floor_space(sales: DataFrame, stores: DataFrame, k: int = D.
     fanned-out lines, while only one row per store crosses the join.
     """
     k = check_limit(k, "k")
-    totals = store_net_totals(sales, start, end)
-    dim = sized_broadcast(stores.select(F.col("s_store_sk"), F.col(FLOOR)))
-    joined = totals.join(dim, totals[STORE] == dim["s_store_sk"], "inner")
-    groups = joined.groupBy(STORE, FLOOR).agg(F.sum("net").cast("decimal(17,2)").alias("net"))
+    groups = joined_floor_totals(store_net_totals(sales, start, end), stores)
     return top_k_multi(groups, [F.col("net").desc_nulls_last(), F.col(FLOOR).desc_nulls_last(), F.col(STORE).asc()], k)
 
 
@@ -173,8 +188,7 @@ def top_stores_with_floor_lookup(sales: DataFrame, stores: DataFrame, k: int = D
     joined to per-store totals; keys missing on either side drop out.
     """
     k = check_limit(k, "k")
-    totals = _complete_store_totals(sales, start, end)
-    joined = join_broadcast_lookup(totals, stores, STORE, "s_store_sk", FLOOR).select(STORE, FLOOR, "net")
+    joined = floor_lookup_totals(_complete_store_totals(sales, start, end), stores)
     return top_k_multi(joined, [F.col("net").desc(), F.col(FLOOR).desc(), F.col(STORE).asc()], k)
 
 
@@ -186,9 +200,7 @@ def top_stores_keep_unsold(sales: DataFrame, stores: DataFrame, k: int = D.K,
     both shuffled on the store key, so neither side must fit in memory.
     """
     k = check_limit(k, "k")
-    totals = _complete_store_totals(sales, start, end)
-    zero = F.lit(Decimal("0.00")).cast("decimal(17,2)")
-    rows = join_shuffle_preserving_dim(totals, stores, STORE, "s_store_sk", FLOOR, "net", zero)
+    rows = all_store_totals(_complete_store_totals(sales, start, end), stores)
     return top_k_multi(rows, [F.col("net").desc(), F.col(FLOOR).desc(), F.col(STORE).asc()], k)
 
 
