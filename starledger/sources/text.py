@@ -140,11 +140,15 @@ def scan_positional(lines: DataFrame, fields: Mapping[str, tuple[int, T.DataType
                     skip_sales_headers: bool = True,
                     keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Chosen fields by 1-based position, typed; other fields are never checked,
-    so a bad value elsewhere on the line does not affect the row."""
+    so a bad value elsewhere on the line does not affect the row.
+
+    The fields come out of a generator, which keeps a later filter on them above
+    the typing: pushed below, it would split and type every line a second time.
+    """
     df = prepared_sales_lines(lines) if skip_sales_headers else prepared_store_lines(lines)
     cols = [F.expr(typed_field_sql(field_at_sql(_FIELDS, pos), dtype)).alias(name)
             for name, (pos, dtype) in fields.items()]
-    return df.select(*_lineage(df, keep), *cols)
+    return df.select(*_lineage(df, keep), F.inline(F.array(F.struct(*cols))))
 
 
 # The sales fields the store reports read, by position.

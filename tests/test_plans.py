@@ -53,6 +53,12 @@ def test_line_typing_runs_in_the_jvm(spark, sf_small):
     assert "Python" not in plan
 
 
+def test_a_date_filter_splits_each_line_once(spark, sf_small):
+    lines = tables.store_sales_text(spark, sf_small)
+    report = reports.bottom_stores_by_revenue(text.scan_sales_positional(lines))
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_least_sold_items_scans_once(sales):
     plan = plan_of(reports.least_sold_items_in_top_stores(sales))
     assert "ReusedExchange" in plan
