@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.components import component_labels
+from starledger.llm.key_map import likely_among
 from starledger.llm.storage import staged
 from starledger.llm.words import NOT_SPACE, mixed, row_runs, shingles_of, text_bytes, words_of
 
@@ -39,6 +40,8 @@ BANDS, BAND_SLOTS = 32, 4
 SLOTS = BANDS * BAND_SLOTS
 # Rows of one numpy run; an element keeps the other 52 bits of its hash.
 ROW_BITS = 12
+# Text bytes of one numpy run.
+RUN_BYTES = 1 << 19
 # 64-bit words of the bitmap that stands for a set when candidates are sifted.
 BITMAP_WORDS = 16
 
@@ -46,7 +49,7 @@ BITMAP_WORDS = 16
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(rows, row of each element, element) for runs of rows: the distinct shingles of every text, sorted."""
     data, offsets = text_bytes(column)
-    for a, b in row_runs(offsets, rows_limit=1 << ROW_BITS):
+    for a, b in row_runs(offsets, RUN_BYTES, 1 << ROW_BITS):
         words = words_of(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], NOT_SPACE)
         hashes, rows = shingles_of(words, SHINGLE_WORDS)
         keys = np.sort((rows.astype(np.uint64) << np.uint64(64 - ROW_BITS)) | (hashes >> np.uint64(ROW_BITS)))
@@ -181,10 +184,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Two documents with a common bucket are in the neighbourhood of its leader.
     members = staged(dealt.join(leaders, "bucket").select("leader", "id").distinct(), "neighbourhoods")
 
+    # Sets are made where the texts are read, so no text is shuffled.
     involved = members.select("id").distinct()
-    sets = staged(texts.join(involved, "id", "left_semi").mapInArrow(
-        _with_sets, f"id {id_type}, shingles array<bigint>, bitmap array<bigint>").dropDuplicates(["id"]),
-        "shingle-sets")
+    sets = staged(texts.where(likely_among(involved, "id")("id")).mapInArrow(
+        _with_sets, f"id {id_type}, shingles array<bigint>, bitmap array<bigint>")
+        .join(involved, "id", "left_semi").dropDuplicates(["id"]), "shingle-sets")
     overlaps = staged(_overlaps(_with_leader(members), sets), "overlaps")
     open_members = _undecided(members, _links(overlaps))
 
