@@ -62,7 +62,7 @@ class Aligner:
     """Both tokenizers and the bytes of their tokens."""
 
     def __init__(self, definition: str, model: bytes):
-        self.first = encoder(definition)
+        self.first = encoder(definition, plain_special=True)
         letters, tokens = byte_level_letters(), [b""] * self.first.vocabulary_size
         for token, k in self.first.tokenizer.get_vocab(with_added_tokens=True).items():
             tokens[k] = bytes(letters[c] for c in token) if set(token) <= letters.keys() else token.encode()
@@ -273,7 +273,8 @@ def aligned_documents(docs: DataFrame, tokenizer_file: str, piece_model: str, id
     have none, count each for itself; other columns are ignored; no rows give none.
     """
     documents, index = indexed_alignments(docs, tokenizer_file, piece_model, id_col, text_col)
-    scored = (index.select("block", "a", "b", "bitmaps").join(pair_counts(index), ["a", "b"])
+    # One plan at every size: the number of pairs has no bound that would allow a broadcast.
+    scored = (index.select("block", "a", "b", "bitmaps").join(pair_counts(index).hint("merge"), ["a", "b"])
               .select("block", "bitmaps", "links", "best").repartition("block"))
     sums = (scored.mapInArrow(_returned, "block bigint, doc int, n_best bigint, count_sum bigint")
             .groupBy("block", "doc").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum")))

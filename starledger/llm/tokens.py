@@ -12,76 +12,83 @@ from tokenizers import Tokenizer
 # Words whose ids a worker keeps; the first ones seen are mostly the frequent ones.
 KEPT_WORDS = 400_000
 SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
+# White space before anything but a space or a word: its characters may share a token.
+LONG_GAP = re.compile(r"\s[^\S ]")
 
 
 class TextEncoder:
     """``encode`` gives each text's ids, as the tokenizer does without special tokens.
 
     A byte-level tokenizer with the usual split pattern never joins what a
-    space followed by another character separates, so such texts are split
-    there and each different word is encoded once. Every other text, and
-    every other kind of tokenizer, takes the direct way.
+    space followed by another character separates, nor what a single line end
+    does, so texts are split there and each different word is encoded once. Every
+    text that this does not hold for, and every other kind of tokenizer, takes
+    the direct way. With ``plain_special`` the text of a special token is ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, plain_special: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        # The text of a special token inside a document is ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_special
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
+        added = parts.get("added_tokens", [])
         self.by_word = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
                         and not splitter.get("add_prefix_space") and not parts.get("normalizer")
-                        and not [t for t in parts.get("added_tokens", []) if not t.get("special")])
+                        and not [t for t in added if not t.get("special")])
+        self.special = [] if plain_special else [t["content"] for t in added]
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.vocabulary_size = max(vocabulary.values(), default=0) + 1
-        self.starts_with_space = np.zeros(self.vocabulary_size, bool)
-        self.starts_with_space[[number for token, number in vocabulary.items() if token.startswith("Ġ")]] = True
-        self.after_space: dict[str, bytes] = {}
+        # Tokens that start with a space or a line end, as byte-level vocabularies write them.
+        self.starts = {first: np.zeros(self.vocabulary_size, bool) for first in " \n"}
+        for first, letter in ((" ", "Ġ"), ("\n", "Ċ")):
+            self.starts[first][[number for token, number in vocabulary.items() if token.startswith(letter)]] = True
+        self.known: dict[str, bytes] = {"\n": self._direct(["\n"])[0]}
 
     def _direct(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word with a space before it: one call for all, cut where a token starts with a space."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids,
-                       np.uint32)
-        borders = np.append(np.flatnonzero(self.starts_with_space[ids]) * 4, len(ids) * 4).tolist()
+    def _split(self, text: str) -> list[str]:
+        """Words to be read with a space before them, or with the line end they start with; the first one as it is."""
+        if not self.by_word or SPACE_BEFORE_SPACE.search(text) or any(t in text for t in self.special):
+            return [text]
+        return (text if LONG_GAP.search(text) else text.replace("\n", " \n")).split(" ")
+
+    def _words(self, words: list[str], first: str) -> list[bytes]:
+        """Ids of words that each start with ``first``: one call for all, cut where a token starts with it."""
+        ids = np.frombuffer(self._direct(["".join(words)])[0], np.uint32)
+        borders = np.append(np.flatnonzero(self.starts[first][ids]) * 4, len(ids) * 4).tolist()
         data = ids.tobytes()
         return [data[a:b] for a, b in zip(borders, borders[1:], strict=False)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.split(" ") if self.by_word and not SPACE_BEFORE_SPACE.search(t) else [t] for t in texts]
+        split = [self._split(t) for t in texts]
         heads = self._direct([words[0] for words in split])
-        known = self.after_space
-        new = list({w for words in split for w in words[1:] if w not in known})
-        found = dict(zip(new, self._words(new), strict=True)) if new else {}
-        if len(known) < KEPT_WORDS:
+        words, known = set().union(*[words[1:] for words in split]), self.known
+        new = [w for w in words if w not in known]
+        # A line end within a word belongs to a longer gap and stays with it.
+        lines = [w for w in new if w[:1] == "\n" and w.count("\n") == 1 and len(w.split()) == 1 and not w[1:2].isspace()]
+        apart = set(lines)
+        spaced = [w for w in new if w not in apart]
+        found = dict(zip(lines, self._words(lines, "\n"), strict=True)) if lines else {}
+        if spaced:
+            found.update(zip(spaced, self._words([" " + w for w in spaced], " "), strict=True))
+        if len(known) + len(found) <= KEPT_WORDS:
             known.update(found)
-            found = known
         else:
-            found = _Either(found, known)
-        return [np.frombuffer(head + b"".join([found[w] for w in words[1:]]), np.uint32)
+            found.update((w, known[w]) for w in words if w in known)
+            known = found
+        return [np.frombuffer(head + b"".join([known[w] for w in words[1:]]), np.uint32)
                 for head, words in zip(heads, split, strict=True)]
 
 
-class _Either(dict):
-    """A dictionary that falls back on another one."""
-
-    def __init__(self, own: dict, other: dict):
-        super().__init__(own)
-        self.other = other
-
-    def __missing__(self, key):
-        return self.other[key]
-
-
-_ENCODERS: dict[str, TextEncoder] = {}
+_ENCODERS: dict[tuple[str, bool], TextEncoder] = {}
 
 
-def encoder(definition: str) -> TextEncoder:
+def encoder(definition: str, plain_special: bool = False) -> TextEncoder:
     """The worker's encoder for a tokenizer definition (JSON text), made once per process."""
-    if definition not in _ENCODERS:
-        _ENCODERS[definition] = TextEncoder(definition)
-    return _ENCODERS[definition]
+    key = (definition, plain_special)
+    if key not in _ENCODERS:
+        _ENCODERS[key] = TextEncoder(definition, plain_special)
+    return _ENCODERS[key]
