@@ -4,34 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The map has this many places, a power of two: 8 MB, however many keys there are.
-BITS = 26
-
+from starledger.llm.storage import staged
 
-def _place(key: str | Column) -> Column:
-    return F.xxhash64(key).bitwiseAND((1 << BITS) - 1)
+# Places in the map, as a power of two. Its table has one row per 64 places at most: a million, however many keys there are.
+BITS = 26
+LIKELY = "__likely"
 
 
-def likely_among(keys: DataFrame, key: str) -> Callable[[str], Column]:
-    """A condition on a column of the same type: false for values that are surely not in ``keys``.
+def likely_among(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds ``LIKELY`` to a table with the column ``key``: false for rows that are surely not in ``keys``.
 
     Every key marks the place that its hash gives it. A value whose place is not
     marked is no key; the others still need the join, which then moves few rows
     besides those it keeps.
     """
-    words = (keys.select(_place(key).alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toArrow())
-    marks = np.zeros(1 << BITS - 6, np.int64)
-    marks[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    place = F.xxhash64(key).bitwiseAND((1 << BITS) - 1)
+    marks = F.broadcast(staged(keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("__word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("__marks")), "key-map"))
 
-    @F.pandas_udf("boolean")
-    def marked(place: pd.Series) -> pd.Series:
-        at = place.to_numpy()
-        return pd.Series((marks[at >> 6] >> (at & 63) & 1).astype(bool))
+    def step(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn("__place", place)
+        found = placed.join(marks, F.shiftright("__place", 6) == F.col("__word"), "left")
+        return found.withColumn(LIKELY, F.coalesce(F.expr("getbit(__marks, cast(__place & 63 as int)) = 1"), F.lit(False))) \
+            .drop("__place", "__word", "__marks")
 
-    return lambda column: marked(_place(column))
+    return step

@@ -29,9 +29,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.components import component_labels
-from starledger.llm.key_map import likely_among
+from starledger.llm.key_map import LIKELY, likely_among
 from starledger.llm.storage import staged
-from starledger.llm.words import NOT_SPACE, mixed, row_runs, shingles_of, text_bytes, words_of
+from starledger.llm.words import NOT_SPACE, mixed, release_memory, row_runs, shingles_of, text_bytes, words_of
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -106,6 +106,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  _list_column(bands.view(np.int64).ravel(), np.full(rows, BANDS))],
                 names=["id", "n_shingles", "set_a", "set_b", "bands"])
             done += rows
+    release_memory()
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +121,7 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  _list_column(bitmap.view(np.int64), np.full(rows, BITMAP_WORDS))],
                 names=["id", "shingles", "bitmap"])
             done += rows
+    release_memory()
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -186,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # Sets are made where the texts are read, so no text is shuffled.
     involved = members.select("id").distinct()
-    sets = staged(texts.where(likely_among(involved, "id")("id")).mapInArrow(
+    sets = staged(likely_among(involved, "id")(texts).where(LIKELY).select("id", "text").mapInArrow(
         _with_sets, f"id {id_type}, shingles array<bigint>, bitmap array<bigint>")
         .join(involved, "id", "left_semi").dropDuplicates(["id"]), "shingle-sets")
     overlaps = staged(_overlaps(_with_leader(members), sets), "overlaps")

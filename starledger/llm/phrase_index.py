@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.storage import staged
-from starledger.llm.words import ALPHANUMERIC, row_runs, text_bytes, words_of
+from starledger.llm.words import ALPHANUMERIC, release_memory, row_runs, text_bytes, words_of
 
 WIDTH = 10
 SLACK = 2
@@ -105,6 +105,7 @@ def _indexed(batches: Iterator[pa.RecordBatch], phrases: Phrases, slack: int) ->
             yield pa.RecordBatch.from_arrays(columns, names=["block", "ids", "row_start", "terms", "term_start",
                                                              "positions"])
             block += 1
+    release_memory()
 
 
 def _standing(postings: np.ndarray, wanted: np.ndarray, slack: int) -> np.ndarray:
@@ -159,6 +160,7 @@ def _looked_up(batches: Iterator[pa.RecordBatch], phrases: Phrases, slack: int)
                  pa.array([sorted(x) for x in exact], pa.list_(pa.string())),
                  pa.array([sorted(x) for x in near], pa.list_(pa.string()))],
                 names=["block", "row", "id", "n_words", "hit", "items", "near_items"])
+    release_memory()
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

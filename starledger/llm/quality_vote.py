@@ -22,9 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.words import NOT_SPACE, row_runs, text_bytes, words_of
+from starledger.llm.words import NOT_SPACE, release_memory, row_runs, text_bytes, words_of
 
 SAMPLE_ROWS = 1500
+# Text bytes of one numpy run.
+RUN_BYTES = 1 << 19
 FACTORS = 32
 NEIGHBOURS = 15
 THRESHOLD = 0.3
@@ -44,7 +46,7 @@ TERMS = SHAPES + WORD_TERMS + 2
 def term_shares(column: pa.Array) -> Iterator[np.ndarray]:
     """For runs of rows: the square root of each term's share in each text (zeros for an empty text)."""
     data, offsets = text_bytes(column)
-    for a, b in row_runs(offsets, rows_limit=1 << 9):
+    for a, b in row_runs(offsets, RUN_BYTES, 1 << 9):
         rows, text, borders = b - a, data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a]
         out = np.zeros((rows, TERMS), np.float32)
         kind = CLASS_OF[text]
@@ -101,6 +103,7 @@ def _sample_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 [batch.column(0).slice(done, len(shares)), pa.array([x.tobytes() for x in shares.astype(np.float16)])],
                 names=["label", "shares"])
             done += len(shares)
+    release_memory()
 
 
 def fit_votes(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -140,10 +143,13 @@ def quality_scores(docs: DataFrame, votes: NeighbourVote | None, text_col: str =
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [votes.scores(shares) for shares in term_shares(batch.column(0))]
-            column = pa.array(np.concatenate(scores).astype(np.float64) if scores else [], pa.float64())
-            yield pa.RecordBatch.from_arrays([*[batch.column(read.index(c)) for c in kept], column],
-                                             names=[*kept, "score"])
+            done = 0
+            for shares in term_shares(batch.column(0)):
+                rows = batch.slice(done, len(shares))
+                yield pa.RecordBatch.from_arrays([*[rows.column(read.index(c)) for c in kept],
+                                                  pa.array(votes.scores(shares).astype(np.float64))], names=[*kept, "score"])
+                done += len(shares)
+        release_memory()
 
     types = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*kept).schema]
     return docs.select(*read).mapInArrow(scored, ", ".join([*types, "score double"]))

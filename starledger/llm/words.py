@@ -8,6 +8,7 @@ object is made per word. Equal words have equal hashes everywhere.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -51,6 +52,14 @@ def powers(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+def release_memory() -> None:
+    """Give what this worker has freed back to the machine; workers live on, and the next task may be another job's."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column, and where each row starts (one more entry: the end). Null is empty."""
     if isinstance(column, pa.ChunkedArray):
