@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.storage import sized, staged
+from starledger.llm.key_map import LIKELY, likely_among
+from starledger.llm.storage import staged
 from starledger.llm.suffix_array import common_prefixes, suffix_array
 from starledger.llm.words import BASE, BYTE_VALUES, INVERSE, mixed, powers, row_runs, text_bytes
 
@@ -195,7 +196,8 @@ def repeated_runs(rows: DataFrame, length: int = LENGTH) -> DataFrame:
                                          F.max("content").alias("high"))
                .where(F.col("n") > 1).select("anchor", (F.col("low") < F.col("high")).alias("several")))
     # Written first, so that the join is free to split the rows of a very common substring.
-    repeated = staged(cut.join(sized(staged(anchors, "common-anchors")), "anchor"), "repeated-anchors")
+    anchors = staged(anchors, "common-anchors")
+    repeated = staged(likely_among(anchors, "anchor")(cut).where(LIKELY).drop(LIKELY).join(anchors, "anchor"), "repeated-anchors")
     several = (repeated.where("several").groupBy("anchor", "content")
                .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "first", "strings")).alias("place")))
     several = staged(several, "different-stretches")
@@ -206,7 +208,7 @@ def repeated_runs(rows: DataFrame, length: int = LENGTH) -> DataFrame:
     wanted = staged(several.groupBy("place.row").agg(F.collect_list(F.struct(
         "place.first", "place.strings", "anchor", "content")).alias("wanted")), "wanted-stretches")
     # Equal rows have equal texts, so one of them is enough.
-    texts = staged(rows.join(sized(wanted), "row").select(F.col("text").cast("binary"), "wanted", "row")
+    texts = staged(likely_among(wanted, "row")(rows).where(LIKELY).join(wanted, "row").select(F.col("text").cast("binary"), "wanted", "row")
                    .mapInArrow(lambda batches: _texts_of(batches, length), "anchor bigint, content bigint, text binary"),
                    "stretch-texts").dropDuplicates(["anchor", "content"])
     small_ones = (texts.join(large, "anchor", "left_anti").repartition(tasks, "anchor").sortWithinPartitions("anchor")
@@ -240,6 +242,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                        F.xxhash64(F.col(id_col), F.col(text_col)).alias("row"))
     kind = rows.schema["id"].dataType.simpleString()
     runs = staged(repeated_runs(rows, length), "removed-runs")
-    return (rows.join(sized(runs), "row", "left").select("id", F.col("text").cast("binary"), "runs")
+    # Only texts that may have a run meet the runs; the others are digested where they are read.
+    marked = likely_among(runs, "row")(rows)
+    both = (marked.where(LIKELY).join(runs, "row", "left")
+            .unionByName(marked.where(~F.col(LIKELY)).withColumn("runs", F.lit(None).cast("array<int>"))))
+    return (both.select("id", F.col("text").cast("binary"), "runs")
             .mapInArrow(_kept, f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
             .withColumnRenamed("id", id_col))
