@@ -30,14 +30,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starledger.llm.storage import sized
 from starledger.llm.tokens import encoder
-from starledger.llm.words import row_runs, text_bytes
+from starledger.llm.words import release_memory, row_runs, text_bytes
 
 SHARD_TOKENS = 1 << 20
 END_ID = 0
 # A round finds many pairs at once; its rules replace pairs of the symbols before it.
-ROUNDS = 8
-ROUND_RULES = 1500
+ROUND_RULES = 4000
 # A rule takes three numbers, so fewer uses than this gain nothing.
 LEAST_USES = 6
 
@@ -46,7 +46,7 @@ def repair(symbols: np.ndarray, closes: np.ndarray, first_rule: int) -> tuple[np
     """(rules, symbols): frequent pairs replaced in rounds. ``closes`` marks each document's last symbol."""
     rules = []
     next_rule = first_rule
-    for _ in range(ROUNDS):
+    while len(symbols):
         # Keys of 32 bits, while symbols are short enough, sort twice as fast.
         wide = next_rule + ROUND_RULES > 1 << 16
         kind, bits = (np.uint64, 32) if wide else (np.uint32, 16)
@@ -164,6 +164,7 @@ def _shards(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, sha
                     number, ids, tokens, gathered = number + 1, [], [], 0
     if tokens:
         yield _shard_row(number, ids, tokens, first_rule)
+    release_memory()
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, id_col: str = "doc_id",
@@ -197,6 +198,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = [zlib.crc32(data[4 * a: 4 * b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([ids, pa.array(before + starts), counts, pa.array(sums, pa.int64())],
                                              names=["id", "start", "n_tokens", "ids_crc32"])
+    release_memory()
 
 
 def token_digests(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
@@ -211,7 +213,7 @@ def token_digests(spark: SparkSession, path: str, id_col: str = "doc_id") -> Dat
     before = shards.select(F.col("shard").alias("of"), (F.sum("n_tokens").over(
         Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_tokens")).alias("before"))
     kind = shards.schema["ids"].dataType.elementType.simpleString()
-    return (shards.join(before, F.col("shard") == F.col("of"))
+    return (shards.join(sized(before), F.col("shard") == F.col("of"))
             .select("before", "ids", "tokens", "first_rule", "rules", "symbols")
             .mapInArrow(_digests, f"id {kind}, start bigint, n_tokens bigint, ids_crc32 bigint")
             .withColumnRenamed("id", id_col))

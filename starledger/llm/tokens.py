@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Words whose ids a worker keeps; the first ones seen are mostly the frequent ones.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 SPACE_BEFORE_SPACE = re.compile(r" (?:\s|\Z)")
 # White space before anything but a space or a word: its characters may share a token.
 LONG_GAP = re.compile(r"\s[^\S ]")

@@ -24,15 +24,17 @@ def tokenizer_file():
     return os.path.join(folder, "byte_bpe_50k.json")
 
 
+@pytest.mark.parametrize("plain_special", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoder_gives_the_tokenizers_ids(tokenizer_file, name):
+def test_encoder_gives_the_tokenizers_ids(tokenizer_file, name, plain_special):
     path = os.path.join(os.path.dirname(tokenizer_file), name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
+    plain.encode_special_tokens = plain_special
     with open(path, encoding="utf-8") as f:
-        encoder = TextEncoder(f.read())
+        encoder = TextEncoder(f.read(), plain_special)
     texts = ["", " ", "a  b", " a", "a ", "a \n b", "it's  don't 's 12 3", "x 　y  z", "é\n\nb c", "a\t b", "\n",
-             "<|endoftext|> hi", "你好 世界", "a\n b\r\n c", "!!! ???", "🙂 🙂x", "the cat the cat's the"]
+             "<|endoftext|> hi", "x<|endoftext|>", "a <|endoftext|> b", "你好 世界", "\n", "\na", "a\n", "a b\n", "a\nb\nc.\nd e",
+             "a\n b", "a b\n\nc", "a b\n\tc d", "a \u3000b", "a b\u3000c\nd", "q\n\n", "a b\u00a0\nc", "a\x85b c\x1cd", "a\rb c\r\nd", "a\n b\r\n c", "!!! ???", "🙂 🙂x", "the cat the cat's the"]
     for _ in range(2):
         got = encoder.encode(texts)
         assert [x.tolist() for x in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
