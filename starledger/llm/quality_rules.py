@@ -92,7 +92,7 @@ def _limits(measured: DataFrame, keys: list[str]) -> DataFrame:
     limits = []
     for m, least in MEASURES.items():
         own, language = normal(m, least), normal(f"all_{m}", least)
-        limits += [F.least(own[0], language[0]).alias(f"low_{m}"), F.greatest(own[1], language[1]).alias(f"high_{m}")]
+        limits += [F.least(own[0], language[0]).alias(f"__low_{m}"), F.greatest(own[1], language[1]).alias(f"__high_{m}")]
     return both.select(*[F.col(k).alias(f"__{k}") for k in keys], *limits)
 
 
@@ -118,5 +118,6 @@ def judged_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     joined = counted.join(limits, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys], "left")
     normal = F.lit(True)
     for m in MEASURES:
-        normal = normal & F.coalesce(F.col(m).between(F.col(f"low_{m}"), F.col(f"high_{m}")), F.lit(True))
-    return joined.withColumn("kept", ~F.col("base_failed") & normal).drop(*[f"__{k}" for k in keys])
+        normal = normal & F.coalesce(F.col(m).between(F.col(f"__low_{m}"), F.col(f"__high_{m}")), F.lit(True))
+    return joined.withColumn("kept", ~F.col("base_failed") & normal).drop(
+        *[f"__{k}" for k in keys], *[f"__{end}_{m}" for end in ("low", "high") for m in MEASURES])
