@@ -1,7 +1,9 @@
 """Personal data: fixed patterns, and terms that give a protected entity away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-their form; each different value is a protected entity. The words around its
+their form, and secrets such as access keys by the information they carry: long
+strings in which letters and digits keep alternating. Each different value is a
+protected entity. The words around its
 mentions are then weighed over the whole corpus: a term discloses an entity as
 far as its occurrences are occurrences next to that entity, P(entity | term).
 Occurrences with the same words around them are copies and count as one.
@@ -28,7 +30,8 @@ from starledger.llm.storage import staged
 from starledger.llm.words import ALPHANUMERIC, Words, mixed, row_runs, text_bytes, words_of
 
 KINDS = ("email", "ip", "card", "phone")
-ADDED_KINDS = ("general", "remove")
+ADDED_KINDS = ("general", "remove", "secret")
+KIND_NUMBER = {name: k for k, name in enumerate((*KINDS, *ADDED_KINDS))}
 GENERALISE, REMOVE = 0.5, 0.9
 LEAST_SURROUNDINGS = 3
 NEAR_WORDS, NEAR_CHARACTERS = 6, 120
@@ -41,6 +44,10 @@ DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
+# Random strings change between letter and digit about every second to fourth character, words and dates hardly ever.
+KEY_LIKE = re.compile("(?<![0-9A-Za-z+/_-])[0-9A-Za-z+/_-]{20,}+")
+CHANGE = re.compile("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])")
+CHARACTERS_A_CHANGE = 8
 TERM = re.compile("[0-9A-Za-z\u0080-\U0010ffff]+")
 
 Span = tuple[int, int, int]
@@ -90,6 +97,12 @@ def base_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
+def secrets(text: str) -> list[Span]:
+    """Strings too random to be words: access keys, tokens, hashes."""
+    return [(m.start(), KIND_NUMBER["secret"], m.end()) for m in KEY_LIKE.finditer(text)
+            if CHARACTERS_A_CHANGE * len(CHANGE.findall(m[0])) >= len(m[0])]
+
+
 def surroundings(text: str, start: int, end: int) -> list[tuple[str, int]]:
     """The nearest words on both sides of a mention, each with a hash of the words around it.
 
@@ -112,18 +125,22 @@ def _hash_of(words: list[str]) -> int:
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     near = pa.struct([("term", pa.string()), ("around", pa.int64())])
     mention = pa.list_(pa.struct([("entity", pa.string()), ("terms", pa.list_(near))]))
+    span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
-        spans, mentions = [], []
+        spans, keys, mentions = [], [], []
         for value in batch.column(0):
             text = value.as_py() or ""
             found = base_spans(text)
             spans.append([{"start": a, "kind": k, "end": b} for a, k, b in found])
+            # A key inside a base find, such as a long mailbox name, is covered already.
+            more = [(a, k, b) for a, k, b in secrets(text) if not any(x <= a and b <= y for x, _, y in found)]
+            keys.append([{"start": a, "kind": k, "end": b} for a, k, b in more])
+            found += more
             mentions.append([{"entity": text[a:b], "terms": [{"term": term, "around": around} for term, around in surroundings(text, a, b)]}
                              for a, _, b in found])
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[1:], pa.array(spans, pa.list_(pa.struct(
-                [("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))), pa.array(mentions, mention)],
-            names=["row", "id", "spans", "mentions"])
+            [*batch.columns[1:], pa.array(spans, span), pa.array(keys, span), pa.array(mentions, mention)],
+            names=["row", "id", "spans", "secrets", "mentions"])
 
 
 def term_hashes(terms: list[str]) -> np.ndarray:
@@ -189,7 +206,7 @@ def disclosing_terms(mentions: DataFrame) -> DataFrame:
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, base (spans of the fixed patterns), spans (those and disclosing terms).
+    """One row per row of ``docs``: id, base (spans of the fixed patterns), spans (those, secrets and disclosing terms).
 
     Spans are structs (start, kind, end) in order of start and kind, in code
     points, ``end`` exclusive; ``kind`` counts ``KINDS + ADDED_KINDS``. Null and
@@ -200,7 +217,7 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                        F.col(id_col).alias("id"))
     kind = rows.schema["id"].dataType.simpleString()
     span = "array<struct<start:int,kind:int,end:int>>"
-    found = staged(rows.mapInArrow(_found, f"row bigint, id {kind}, spans {span}, "
+    found = staged(rows.mapInArrow(_found, f"row bigint, id {kind}, spans {span}, secrets {span}, "
                                            "mentions array<struct<entity:string,terms:array<struct<term:string,around:bigint>>>>"),
                    "personal-data")
     terms = staged(disclosing_terms(found.select(F.explode("mentions").alias("m")).select("m.*")), "disclosing-terms")
@@ -234,19 +251,19 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         share = F.col("together") / F.col("n")
         steps = (places.select("term", "around").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n"))
                  .join(together, "term").where(share >= GENERALISE)
-                 .select("term", F.when(share >= REMOVE, len(ADDED_KINDS) - 1).otherwise(0).alias("step")))
+                 .select("term", F.when(share >= REMOVE, KIND_NUMBER["remove"]).otherwise(KIND_NUMBER["general"]).alias("kind")))
         marked = (places.join(steps, "term").select("row", F.struct(
-            "start", (F.lit(len(KINDS)) + F.col("step")).alias("kind"), "end").alias("span")))
+            "start", "kind", "end").alias("span")))
         added = marked if added is None else added.unionByName(marked)
-    base = found.select("row", "id", F.col("spans").alias("base"))
+    base = found.select("row", "id", F.col("spans").alias("base"), F.array_sort(F.concat("spans", "secrets")).alias("found"))
     if added is None:
-        return base.select(F.col("id").alias(id_col), "base", F.col("base").alias("spans"))
-    # A term inside a base find is covered already. Equal rows share their places.
+        return base.select(F.col("id").alias(id_col), "base", F.col("found").alias("spans"))
+    # A term inside another find is covered already. Equal rows share their places.
     added = added.distinct().groupBy("row").agg(F.collect_list("span").alias("added"))
-    outside = F.filter("added", lambda x: ~F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+    outside = F.filter("added", lambda x: ~F.exists("found", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
     return (base.join(added, "row", "left")
             .select(F.col("id").alias(id_col), "base",
-                    F.array_sort(F.concat("base", F.coalesce(outside, F.array().cast(span)))).alias("spans")))
+                    F.array_sort(F.concat("found", F.coalesce(outside, F.array().cast(span)))).alias("spans")))
 
 
 def sanitised(text: str | None, spans: list[Span]) -> str | None:
