@@ -101,18 +101,22 @@ def _shard_quotas(units: DataFrame, levels: int, seed: int) -> DataFrame:
     return quotas
 
 
-def draw_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+def _row_key(id_col: str, text_col: str, source_col: str) -> Column:
+    return F.xxhash64(id_col, text_col, source_col)
+
+
+def _draws(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                    weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
                    most_passes: int = MOST_PASSES, shard_levels: int = SHARD_LEVELS,
                    shard_blocks: int = SHARD_BLOCKS, seed: int = 17) -> DataFrame:
-    """One row per row of ``docs``: id, size, source_size, target, draws (the shard of each copy taken).
+    """(id, key, rows, source, size, source_size, target, draws) per group of rows equal in id, text and source.
 
-    The mix has 2**``shard_levels`` shards. Null and empty texts have size 0
-    and follow their block; a null source is a source. The same documents,
-    parameters and seed always give the same draws.
+    Such rows are drawn together, so ``size`` is that of all of them.
     """
-    sizes = staged(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size")), "sizes")
+    rows = docs.select(_row_key(id_col, text_col, source_col).alias("key"), F.col(id_col).alias("doc"),
+                       F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
+    sizes = staged(rows.groupBy("key", "source").agg(F.first("doc").alias("doc"), F.count(F.lit(1)).alias("rows"),
+                                                     F.sum("size").alias("size")).withColumnRenamed("key", "id"), "sizes")
     targets = source_targets(sizes, weights, total_share, most_passes)
     block_words = (F.sum("source_size").over(Window.partitionBy()) * total_share
                    / float(shard_blocks * 2 ** shard_levels))
@@ -157,27 +161,41 @@ def draw_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found = dealt.join(drawn, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("of_block")))
     shards = F.coalesce("shards", F.array().cast("array<int>"))
-    columns = ["id", "source", "size", "source_size", "target"]
+    columns = ["id", "doc", "rows", "source", "size", "source_size", "target"]
     whole = found.where(~F.col("extra").eqNullSafe("part")).select(*columns, shards.alias("draws"))
     part = _filled(found.where(F.col("extra") == "part")
                    .select(*columns, "passes", "shards", (F.col("rest") - F.col("before")).alias("need"),
                            F.xxhash64("id", F.lit(seed + 1)).alias("order")))
     part = part.select(*columns, F.when(F.col("chosen"), F.col("shards"))
                        .otherwise(F.slice("shards", F.lit(1), F.col("passes"))).alias("draws"))
-    return whole.unionByName(part).select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size",
-                                          "source_size", "target", "draws")
+    return whole.unionByName(part).withColumnRenamed("id", "key")
+
+
+def draw_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                   **options) -> DataFrame:
+    """One row per row of ``docs``: id, source, size, source_size, target, draws (the shard of each copy taken).
+
+    The mix has 2**``shard_levels`` shards. Null and empty texts have size 0
+    and follow their block; a null source is a source. Rows with the same id but
+    different texts are different documents; equal rows are drawn alike. The
+    same documents, parameters and seed always give the same draws.
+    """
+    return (_draws(docs, id_col, text_col, source_col, **options)
+            .withColumn("__row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+            .select(F.col("doc").alias(id_col), F.col("source").alias(source_col),
+                    F.expr("size div rows").alias("size"), "source_size", "target", "draws"))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", seed: int = 17, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                    seed: int = 17, **options) -> DataFrame:
     """The mix itself: the rows of ``docs`` as often as they are drawn, shard after shard, shuffled within each.
 
-    Rows that repeat an id are one document and follow its first draw. The
-    columns are those of ``docs``; the shards are runs of its partitions.
+    The columns are those of ``docs``; the shards are runs of its partitions.
     """
-    draws = draw_documents(docs, id_col, seed=seed, **options)
-    draws = (draws.dropDuplicates([id_col])
-             .select(F.col(id_col).alias("__id"), F.posexplode("draws").alias("__copy", "__shard")))
-    order = F.xxhash64("__id", "__copy", F.lit(seed + 2))
-    out = docs.join(draws, F.col(id_col).eqNullSafe(F.col("__id"))).withColumn("__order", order)
+    draws = (_draws(docs, id_col, text_col, source_col, seed=seed, **options)
+             .select(F.col("key").alias("__key"), F.posexplode("draws").alias("__copy", "__shard")))
+    order = F.xxhash64("__key", "__copy", F.lit(seed + 2))
+    out = (docs.withColumn("__of", _row_key(id_col, text_col, source_col)).join(draws, F.col("__of") == F.col("__key"))
+           .withColumn("__order", order))
     return (out.repartitionByRange("__shard", "__order").sortWithinPartitions("__shard", "__order")
-            .drop("__id", "__copy", "__shard", "__order"))
+            .drop("__of", "__key", "__copy", "__shard", "__order"))

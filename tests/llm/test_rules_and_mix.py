@@ -233,6 +233,41 @@ def test_copies_do_not_hide_a_disclosing_term(spark):
     assert found["Quorvane"] == len(texts)
 
 
+def test_secrets_are_found_by_the_information_they_carry(spark):
+    # Made-up keys, and long strings that are none.
+    keys = ["9f3ab06d41c7e28854af90b3d6127ce0aa51f0c4", "Zk3vQ8xT1mB7cW5yN2hR", "sk-a81Kd93Lq0Zx72Vb64Mn"]
+    plain = ["Donaudampfschifffahrtsgesellschaftskapitaen", "2024-01-05-notes-about-a-very-long-walk", "12345678901234567890123",
+             "a/path/of/2019/many/folders/and/one/file", "9f3ab06d41c7", "=" * 50]
+    texts = [f'token = "{k}" and the rest' for k in keys] + [f"see {w} here" for w in plain] + [None, "", f"{keys[0]}@mail.org", "é " * 9000 + keys[1]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = {r.doc_id: r for r in sanitise.personal_spans(docs).collect()}
+    found = {k: [texts[k][s.start: s.end] for s in r.spans if s.kind == sanitise.KIND_NUMBER["secret"]] for k, r in rows.items()}
+    assert found == {k: [keys[k]] if k < 3 else [keys[1]] if k == len(texts) - 1 else [] for k in range(len(texts))}
+    assert sanitise.sanitised(texts[0], rows[0].spans) == 'token = "<secret>" and the rest'
+
+
+def test_thresholds_with_columns_named_like_theirs(spark):
+    docs = documents(spark).withColumns({"low_word_length": F.lit(1), "high_symbols_per_word": F.lit("x"), "kept": F.lit(None)})
+    got = quality_rules.judged_documents(docs)
+    assert got.where("low_word_length = 1 AND high_symbols_per_word = 'x'").select("doc_id", "kept").exceptAll(
+        quality_rules.judged_documents(documents(spark)).select("doc_id", "kept")).count() == 0
+    assert got.count() == docs.count()
+
+
+def test_mix_takes_what_is_drawn_for_repeated_and_missing_ids(spark):
+    rng = random.Random(12)
+    rows = [(rng.choice([None, rng.randint(0, 40)]), sentence(rng, rng.randint(1, 30)), rng.choice("abc")) for _ in range(400)]
+    rows += rows[:30] * 2 + [(None, None, None)] * 3
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    drawn = source_mix.draw_documents(docs)
+    assert drawn.count() == len(rows)
+    want = drawn.groupBy("source").agg(F.sum(F.col("size") * F.size("draws")).alias("words"), F.sum(F.size("draws")).alias("rows"))
+    mixed = source_mix.mixed_documents(docs)
+    got = mixed.groupBy("source").agg(F.sum(source_mix.word_count(F.col("text"))).alias("words"), F.count("*").alias("rows"))
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in want.where("rows > 0").collect()}
+    assert mixed.columns == docs.columns
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(10)
     rows = [(k, sentence(rng, rng.randint(1, 60)), rng.choice(["a", "b", "b", "b", "c", None])) for k in range(900)]
