@@ -59,3 +59,9 @@ def join_shuffle_preserving_dim(totals: DataFrame, dim: DataFrame, key: str, dim
 def join_top_groups(detail: DataFrame, top: DataFrame, key: str) -> DataFrame:
     """Restrict ``detail`` to the groups in the small ``top`` table, carrying its columns."""
     return detail.join(F.broadcast(top), key, "inner")
+
+
+def business_store_ids(stores: DataFrame) -> DataFrame:
+    """(s_store_sk, s_store_id) of all store versions, each pair once."""
+    return sized_broadcast(stores.where(F.col("s_store_sk").isNotNull() & F.col("s_store_id").isNotNull())
+                           .select("s_store_sk", "s_store_id").distinct())

@@ -27,3 +27,11 @@ SLOW_ITEMS = 100
 AFFINITY_ONE_IN, AFFINITY_LEAST = 1000, 2
 # Ranges that the revenue index is asked for: those of the reports, the whole history and its first 1,501 days.
 INDEXED_RANGES = [(REPORT_START, REPORT_END), (DAYS_START, DAYS_END), (2450815, 2452815), (2450815, 2452315)]
+# Customers of a closed store are followed for so many days before and after it closes.
+MOVE_DAYS = 365
+# Customers without a purchase in so many days before the latest sale are dormant.
+DORMANT_DAYS = 1095
+# The years whose revenue is compared: day keys of 1999 and 2000.
+YEAR_BEFORE, YEAR_AFTER = (2451180, 2451544), (2451545, 2451910)
+# Days of the next month in which a month's books are still open.
+CLOSE_DAYS = 3
