@@ -2,9 +2,10 @@
 
 The page is cut into blocks at block-level tags. First every block is judged
 alone: by its share of stop words, its length and the share of its text that is
-link text, it is text, boilerplate, or too short to tell. Then each undecided
+link text, it is text, boilerplate, or can't be told. Then each undecided
 block takes the label of its nearest decided neighbours: between text it is
-text, and at a border the nearer neighbour decides.
+text, and at a border the neighbour decides that shares more of the enclosing
+elements, or else the one fewer blocks away.
 
 Elements that never hold an article's text (menus, page headers, footers,
 sidebars, forms, adverts, notices, reader comments) are boilerplate from the
@@ -20,6 +21,7 @@ most of whose long text has few of them, are judged by length and links alone.
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -72,6 +74,8 @@ class Block:
     boilerplate: bool
     in_article: bool
     wrappers: int
+    # How many open elements it shares with the block before.
+    shared: int
     parts: list[str] = field(default_factory=list)
     link_characters: int = 0
 
@@ -110,8 +114,8 @@ def blocks_of(page: str) -> list[Block]:
     """The page's blocks in order, those without text included."""
     # Open elements and what they say so far.
     stack = [("", Place())]
-    blocks = [Block("", False, False, 0)]
-    links, at = 0, 0
+    blocks = [Block("", False, False, 0, 0)]
+    links, at, lowest = 0, 0, 1
 
     def add(text: str) -> None:
         if text:
@@ -138,10 +142,12 @@ def blocks_of(page: str) -> list[Block]:
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == name:
                     del stack[depth:]
+                    lowest = min(lowest, depth)
                     break
         elif name not in EMPTY:
             if not inline and stack[-1][0] == "p":
                 stack.pop()
+                lowest = min(lowest, len(stack))
             place = stack[-1][1].inside(name, match["attributes"])
             # Inline elements matter only where they start boilerplate, such as a hidden span.
             if not inline or place.boilerplate != stack[-1][1].boilerplate:
@@ -150,7 +156,8 @@ def blocks_of(page: str) -> list[Block]:
         if not inline or blocks[-1].boilerplate != place.boilerplate:
             if not inline:
                 links = 0
-            blocks.append(Block(name if not match["close"] else "", place.boilerplate, place.in_article, place.wrappers))
+            blocks.append(Block(name if not match["close"] else "", place.boilerplate, place.in_article, place.wrappers, lowest))
+            lowest = len(stack)
     add(page[at:])
     return blocks
 
@@ -168,9 +175,28 @@ def _stop_share(text: str) -> float | None:
     return sum(w in STOP_WORDS for w in words) / len(words)
 
 
+def _nearest(labels: list[bool | None], shared: list[float]) -> list[tuple[int, bool, float]]:
+    """For each block the last decided one before it: blocks away, label, elements shared."""
+    out, away, label, inside = [], 0, False, math.inf
+    for own, joint in zip(labels, shared, strict=True):
+        away, inside = away + 1, min(inside, joint)
+        out.append((away, label, inside))
+        if own is not None:
+            away, label, inside = 0, own, math.inf
+    return out
+
+
 def main_text(page: str) -> str:
     """The article's blocks, one per line."""
-    blocks = [(b, t) for b in blocks_of(page) if (t := b.text)]
+    blocks, shared, lowest = [], [], math.inf
+    for block in blocks_of(page):
+        lowest = min(lowest, block.shared)
+        if text := block.text:
+            blocks.append((block, text))
+            shared.append(lowest)
+            lowest = math.inf
+    if not blocks:
+        return ""
     lengths = [_length(t) for _, t in blocks]
     link_shares = [b.link_characters / len(t) for b, t in blocks]
     stop_shares = [_stop_share(t) for _, t in blocks]
@@ -189,7 +215,7 @@ def main_text(page: str) -> str:
         if block.boilerplate or marked and (not block.in_article or block.wrappers > most_wrappers):
             labels.append(False)
         elif link_share > MOST_LINK_SHARE:
-            labels.append(False if block.tag in ("li", "td", "div", "ul") else None)
+            labels.append(None)
         elif marked:
             labels.append(True)
         elif length < LONG_BLOCK:
@@ -197,23 +223,24 @@ def main_text(page: str) -> str:
         elif stop_share is None or not fitting or stop_share >= STOP_SHARE:
             labels.append(True)
         else:
-            labels.append(None if stop_share >= STOP_SHARE / 2 else False)
-    # Nearest decided block before and after each one; the page's ends count as boilerplate.
-    count = len(labels)
-    before, after = [(-1, False)] * count, [(count, False)] * count
-    for order, near in ((range(count), before), (range(count - 1, -1, -1), after)):
-        last = (-1, False) if near is before else (count, False)
-        for k in order:
-            near[k] = last
-            if labels[k] is not None:
-                last = (k, labels[k])
+            labels.append(None)
+    # Nearest decided block before and after each one: distance, label and shared elements.
+    # The page's ends count as boilerplate that shares what all blocks do.
+    common = min(shared[1:], default=0)
+    before, after = _nearest(labels, [common, *shared[1:]]), _nearest(labels[::-1], [common, *shared[:0:-1]])[::-1]
     kept = []
     for k, (block, text) in enumerate(blocks):
         label = labels[k]
-        if label is None:
-            (a, left), (b, right) = before[k], after[k]
-            # A heading belongs to what follows it; a tie at a border is boilerplate.
-            label = right if left == right or block.tag in HEADINGS else left if k - a < b - k else right and b - k < k - a
+        if link_shares[k] > MOST_LINK_SHARE and block.tag in ("li", "td", "div", "ul") and not marked:
+            # A list of links is a menu, unless it is in a marked article. It says nothing about the text beside it.
+            label = False
+        elif label is None:
+            (a, left, inside_left), (b, right, inside_right) = before[k], after[k]
+            if left == right or inside_left != inside_right:
+                label = left if inside_left > inside_right else right
+            else:
+                # A heading belongs to what follows it; a tie at a border is boilerplate.
+                label = right if block.tag in HEADINGS else left if a < b else right and b < a
         if label:
             kept.append(text)
     return "\n".join(kept)

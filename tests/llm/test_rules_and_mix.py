@@ -198,6 +198,18 @@ def spans(text):
     return sorted(found)
 
 
+def test_short_blocks_go_with_their_surroundings():
+    long = "It was the first of the long days on which the sun stood over the hills and the river. " * 2
+    menu = "<ul><li><a href=a>Home</a></li><li><a href=b>News</a></li></ul>"
+    links = "<ul><li><a href=c>The first source</a></li><li><a href=d>The second source</a></li></ul>"
+    page = f"<body><div>{menu}</div><%s><h2>Hills</h2><p>{long}</p><p>Yes.</p>{links}<p>The end.</p></%s><div>All rights reserved</div></body>"
+    text = ["Hills", long.strip(), "Yes.", "The first source", "The second source", "The end."]
+    assert html_text.main_text(page % ("article", "article")).split("\n") == text
+    assert html_text.main_text(page % ("div", "div")).split("\n") == [t for t in text if "source" not in t]
+    deep = "<div>" * 20_000 + f"<p>{long}</p><p>So.</p><p>{long}</p><p>A last short line of the page itself</p>"
+    assert html_text.main_text(deep).split("\n") == [long.strip(), "So.", long.strip()]
+
+
 def test_fixed_patterns_match_their_expressions():
     rng = random.Random(8)
     pieces = ["a", "b.", "@", "@x.y", ".", "1", "12", "4.5", " ", "-", "+1", "255", "300.", "_", "é", "(", "00", "4111 1111 1111 1111"]
