@@ -32,6 +32,12 @@ def basket_items(sales: DataFrame, start: int = D.REPORT_START, end: int = D.REP
     return rows.select(TICKET, ITEM).distinct()
 
 
+def stored_basket_items(sales: DataFrame, start: int = D.REPORT_START, end: int = D.REPORT_END) -> DataFrame:
+    """``basket_items``, checkpointed: mining reads the baskets several times, and the sales once."""
+    shared_dir(sales.sparkSession)
+    return basket_items(sales, start, end).checkpoint()
+
+
 def item_support(baskets: DataFrame) -> DataFrame:
     """Number of baskets holding each item."""
     return baskets.groupBy(ITEM).agg(F.count(F.lit(1)).alias("support"))
@@ -88,13 +94,13 @@ def pair_support(baskets: DataFrame, s: int, giant_items: int = GIANT_BASKET_ITE
 def frequent_item_pairs(sales: DataFrame, s: int = D.MIN_SUPPORT, start: int = D.REPORT_START,
                         end: int = D.REPORT_END) -> DataFrame:
     """Unordered item pairs bought together on at least ``s`` tickets."""
-    return pair_support(basket_items(sales, start, end), s)
+    return pair_support(stored_basket_items(sales, start, end), s)
 
 
 def item_pair_association_rules(sales: DataFrame, s: int = D.MIN_SUPPORT, c: float = D.MIN_CONFIDENCE,
                                 start: int = D.REPORT_START, end: int = D.REPORT_END) -> DataFrame:
     """Rules a => b with pair support >= s and confidence >= c, with their lift."""
-    baskets = basket_items(sales, start, end)
+    baskets = stored_basket_items(sales, start, end)
     n = baskets.select(TICKET).distinct().count()
     pairs = pair_support(baskets, s)
     both = pairs.unionByName(pairs.select(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"),
@@ -116,7 +122,7 @@ def frequent_itemsets(sales: DataFrame, s: int = D.MIN_SUPPORT, start: int = D.R
     """Every item set, of any size, on at least ``s`` tickets (parallel FP-Growth)."""
     if s < 2:
         raise ValueError("s must be >= 2")
-    pairs = basket_items(sales, start, end)
+    pairs = stored_basket_items(sales, start, end)
     # Only items on at least s baskets can be in a frequent set: each collected
     # basket holds at most the frequent items, not all of a ticket's lines.
     frequent = sized_broadcast(item_support(pairs).where(F.col("support") >= s).select(ITEM))

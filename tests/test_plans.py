@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from starledger.plans import breakdowns, customers, reports
+from starledger.plans import baskets, breakdowns, customers, reports
 from starledger.sources import tables, text
 
 
@@ -71,3 +71,8 @@ def test_full_ranking_is_range_partitioned(spark, sales):
     lineage = ranked._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in lineage or "BroadcastExchange" in lineage
     assert "Window [row_number()" not in lineage
+
+
+@pytest.mark.parametrize("mined", [baskets.frequent_item_pairs, baskets.item_pair_association_rules])
+def test_mining_reads_stored_baskets(sales, mined):
+    assert "FileScan" not in plan_of(mined(sales))
