@@ -13,6 +13,8 @@ checkpoints in the shared folder at every round.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +119,11 @@ def item_pair_association_rules(sales: DataFrame, s: int = D.MIN_SUPPORT, c: flo
             .where(F.col("confidence") >= F.lit(c)))
 
 
+# FP-Growth keeps at most a node per item and preceding item of a basket; a
+# partition of so many nodes takes about 100 MB.
+TREE_NODES = 250_000
+
+
 def frequent_itemsets(sales: DataFrame, s: int = D.MIN_SUPPORT, start: int = D.REPORT_START,
                       end: int = D.REPORT_END) -> DataFrame:
     """Every item set, of any size, on at least ``s`` tickets (parallel FP-Growth)."""
@@ -127,13 +134,17 @@ def frequent_itemsets(sales: DataFrame, s: int = D.MIN_SUPPORT, start: int = D.R
     # basket holds at most the frequent items, not all of a ticket's lines.
     frequent = sized_broadcast(item_support(pairs).where(F.col("support") >= s).select(ITEM))
     baskets = (pairs.join(frequent, ITEM, "left_semi").groupBy(TICKET)
-               .agg(F.collect_list(ITEM).alias("items")))
-    n = baskets.count()
+               .agg(F.collect_list(ITEM).alias("items")).checkpoint())
+    size = F.size("items").cast("long")
+    n, nodes = baskets.agg(F.count(F.lit(1)), F.sum(size * (size + 1) / 2)).first()
     if n < s:
         # No item set can be on more baskets than there are.
         return sales.sparkSession.createDataFrame([], "items array<bigint>, size int, support bigint")
     # FP-Growth keeps sets with count >= ceil(minSupport * n); half a basket below s avoids rounding loss.
-    model = FPGrowth(itemsCol="items", minSupport=(s - 0.5) / n, minConfidence=1.0).fit(baskets)
+    # Each partition grows its own trees in memory, so their number follows the data.
+    parts = max(sales.sparkSession.sparkContext.defaultParallelism, math.ceil(nodes / TREE_NODES))
+    model = FPGrowth(itemsCol="items", minSupport=(s - 0.5) / n, minConfidence=1.0,
+                     numPartitions=parts).fit(baskets.repartition(parts))
     sets = model.freqItemsets.where(F.col("freq") >= s)
     return sets.select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
                        F.col("freq").alias("support"))

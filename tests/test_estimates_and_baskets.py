@@ -209,3 +209,18 @@ def test_pairs_with_giant_baskets_brute_force(spark):
         got = {(r[0], r[1]): r[2] for r in
                baskets.pair_support(baskets.basket_items(df, 1, 20), s_min, giant_items=5).collect()}
         assert got == want
+
+
+def test_frequent_itemsets_grow_trees_in_partitions_that_follow_the_data(basket_sales, monkeypatch):
+    asked, fp_growth = [], baskets.FPGrowth
+
+    def growth(**settings):
+        asked.append(settings["numPartitions"])
+        return fp_growth(**settings)
+
+    monkeypatch.setattr(baskets, "FPGrowth", growth)
+    as_set = lambda df: {(tuple(r["items"]), r["support"]) for r in df.collect()}
+    few = as_set(baskets.frequent_itemsets(basket_sales, 2, 1, 20))
+    monkeypatch.setattr(baskets, "TREE_NODES", 0.25)
+    many = as_set(baskets.frequent_itemsets(basket_sales, 2, 1, 20))
+    assert few == many and asked[1] > asked[0]
