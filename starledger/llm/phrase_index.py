@@ -30,6 +30,7 @@ from starledger.llm.words import ALPHANUMERIC, release_memory, row_runs, text_by
 WIDTH = 10
 SLACK = 2
 SLICE_WORDS = 1_000_000
+HASHED_BYTES = 1 << 18
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,19 +89,31 @@ class Phrases:
         return keep
 
 
+def _term_numbers(data: np.ndarray, offsets: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
+    """The term number of every word, and where each row's words start.
+
+    Texts are hashed a little at a time, as that takes many times their memory; the numbers are small.
+    """
+    numbers, row_start = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+    for a, b in row_runs(offsets, HASHED_BYTES):
+        words = words_of(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], ALPHANUMERIC)
+        numbers.append(phrases.numbers(words.hash))
+        row_start.append(row_start[-1][-1] + words.row_start[1:])
+    return np.concatenate(numbers), np.concatenate(row_start)
+
+
 def _indexed(batches: Iterator[pa.RecordBatch], phrases: Phrases, slack: int) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         data, offsets = text_bytes(batch.column(1))
         for a, b in row_runs(offsets):
-            words = words_of(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], ALPHANUMERIC)
-            numbers = phrases.numbers(words.hash)
+            numbers, row_start = _term_numbers(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a], phrases)
             position = np.flatnonzero(phrases.can_match(numbers, slack)).astype(np.int32)
             order = np.argsort(numbers[position], kind="stable")
             terms, first = np.unique(numbers[position][order], return_index=True)
             columns = [pa.array([block]), *[
                 pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x))
-                for x in (batch.column(0).slice(a, b - a), words.row_start.astype(np.int32), terms.astype(np.int32),
+                for x in (batch.column(0).slice(a, b - a), row_start.astype(np.int32), terms.astype(np.int32),
                           np.append(first, len(position)).astype(np.int32), position[order])]]
             yield pa.RecordBatch.from_arrays(columns, names=["block", "ids", "row_start", "terms", "term_start",
                                                              "positions"])

@@ -112,8 +112,11 @@ def words_of(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lowe
     before[:-1] = inside
     before[offsets] = False
     end = np.flatnonzero(inside & ~before[1:]) + 1
+    # All in one array: it is eight times as long as the text.
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers(BASE, n), out=sums[1:])
+    np.take(BYTE_VALUES, data, out=sums[1:], mode="clip")
+    sums[1:] *= powers(BASE, n)
+    np.cumsum(sums[1:], out=sums[1:])
     value = (sums[end] - sums[start]) * powers(INVERSE, n)[start] if n else sums[:0]
     row_start = np.searchsorted(start, offsets)
     return Words(start, end, mixed(value), np.repeat(np.arange(rows), np.diff(row_start)), row_start)

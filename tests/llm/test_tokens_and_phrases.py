@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -118,3 +121,17 @@ def test_near_phrases_allow_moved_words(spark):
     assert got == {1: (["7"], ["7"]), 2: ([], ["7"]), 3: ([], [])}
     assert [r.n_hit for r in phrase_index.benchmark_matches(docs, benchmark.limit(0)).collect()] == [0, 0, 0]
     assert phrase_index.benchmark_matches(empty(spark), benchmark).count() == 0
+
+
+def test_indexing_takes_a_few_times_the_memory_of_the_text(monkeypatch):
+    monkeypatch.setattr(phrase_index, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = pa.array([f"some words of text {n} " * 100 for n in range(1000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), texts], names=["id", "text"])
+    phrases = phrase_index.Phrases([("q", [1, 2, 3])], 10)
+    list(phrase_index._indexed(iter([batch]), phrases, 2))
+    tracemalloc.start()
+    try:
+        list(phrase_index._indexed(iter([batch]), phrases, 2))
+        assert tracemalloc.get_traced_memory()[1] < 12 * texts.nbytes
+    finally:
+        tracemalloc.stop()
