@@ -31,53 +31,75 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.llm.storage import sized
-from starledger.llm.tokens import encoder
+from starledger.llm.tokens import Runs, encoder
 from starledger.llm.words import release_memory, row_runs, text_bytes
 
 SHARD_TOKENS = 1 << 20
 END_ID = 0
+# Texts encoded at once: the more, the fewer words are looked up twice.
+RUN_BYTES = 1 << 22
 # A round finds many pairs at once; its rules replace pairs of the symbols before it.
 ROUND_RULES = 4000
 # A rule takes three numbers, so fewer uses than this gain nothing.
 LEAST_USES = 6
 
 
+def _folded(keys: np.ndarray, bits: int) -> np.ndarray:
+    """A pair's place in a table of 2**18 entries; pairs may share one."""
+    kind = keys.dtype.type
+    return (keys ^ (keys >> kind(bits - 7))) & kind((1 << 18) - 1)
+
+
 def repair(symbols: np.ndarray, closes: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
-    """(rules, symbols): frequent pairs replaced in rounds. ``closes`` marks each document's last symbol."""
+    """(rules, symbols): frequent pairs replaced in rounds. ``closes`` marks each document's last symbol.
+
+    A pair that was rare once stays so, hence a round counts only those that
+    were frequent in the one before or hold one of its new symbols.
+    """
     rules = []
     next_rule = first_rule
-    while len(symbols):
+    symbols = symbols.copy()
+    pairs = np.flatnonzero(~closes[:-1])
+    while len(pairs):
         # Keys of 32 bits, while symbols are short enough, sort twice as fast.
         wide = next_rule + ROUND_RULES > 1 << 16
         kind, bits = (np.uint64, 32) if wide else (np.uint32, 16)
-        keys = (symbols[:-1].astype(kind) << kind(bits)) | symbols[1:].astype(kind)
-        ordered = np.sort(keys[~closes[:-1]])
-        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, np.int64)
-        uses = np.diff(np.append(first, len(ordered)))
+        keys = (symbols[pairs].astype(kind) << kind(bits)) | symbols[pairs + 1].astype(kind)
+        ordered = np.sort(keys)
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        uses = np.diff(first, append=len(ordered))
         frequent = np.flatnonzero(uses >= LEAST_USES)
         if not len(frequent):
             break
+        # 0: rare, 1: frequent, from 2: the number of a chosen pair.
+        look = np.zeros(1 << 18, np.int32)
+        look[_folded(ordered[first[frequent]], bits)] = 1
         if len(frequent) > ROUND_RULES:
             frequent = np.sort(frequent[np.argsort(-uses[frequent], kind="stable")[:ROUND_RULES]])
         chosen = ordered[first[frequent]]
-        look = np.zeros(1 << 16, bool)
-        look[(chosen ^ (chosen >> kind(bits - 5))) & kind(0xFFFF)] = True
-        at = np.flatnonzero(look[(keys ^ (keys >> kind(bits - 5))) & kind(0xFFFF)] & ~closes[:-1])
-        rule = np.searchsorted(chosen, keys[at])
-        hit = chosen[np.minimum(rule, len(chosen) - 1)] == keys[at]
+        look[_folded(chosen, bits)] = np.arange(len(chosen)) + 2
+        found = look[_folded(keys, bits)]
+        live = np.zeros(len(symbols), bool)
+        live[pairs[found > 0]] = True
+        maybe = np.flatnonzero(found > 1)
+        keys, rule, at = keys[maybe], found[maybe] - 2, pairs[maybe]
+        other = np.flatnonzero(chosen[rule] != keys)
+        rule[other] = np.minimum(np.searchsorted(chosen, keys[other]), len(chosen) - 1)
+        hit = chosen[rule] == keys
         at, rule = at[hit], rule[hit]
         # Of pairs that overlap in a row, every second one is replaced, from the left.
         starts = np.append(True, np.diff(at) > 1)
         run = np.maximum.accumulate(np.where(starts, np.arange(len(at)), 0))
         every_second = (np.arange(len(at)) - run) % 2 == 0
         at, rule = at[every_second], rule[every_second]
-        symbols = symbols.copy()
         symbols[at] = next_rule + rule
         closes = closes.copy()
         closes[at] = closes[at + 1]
+        live[at] = live[at - 1] = True
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
-        symbols, closes = symbols[keep], closes[keep]
+        symbols, closes, live = symbols[keep], closes[keep], live[keep]
+        pairs = np.flatnonzero(live[:-1] & ~closes[:-1])
         rules.append(np.stack([chosen >> kind(bits), chosen & kind((1 << bits) - 1)], axis=1).astype(np.uint32))
         next_rule += len(chosen)
     return np.concatenate(rules) if rules else np.empty((0, 2), np.uint32), symbols
@@ -86,16 +108,22 @@ def repair(symbols: np.ndarray, closes: np.ndarray, first_rule: int) -> tuple[np
 def expansion_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
     """How many token ids each rule stands for. A rule only refers to earlier ones."""
     lengths = np.zeros(len(rules), np.uint32)
-    for side in (0, 1):
-        lengths += rules[:, side] < first_rule
-    open_rules = np.flatnonzero((rules >= first_rule).any(axis=1))
-    for k in open_rules.tolist():
-        lengths[k] += sum(int(lengths[s - first_rule]) for s in rules[k].tolist() if s >= first_rule)
+    compound = rules >= first_rule
+    earlier = np.where(compound, rules, first_rule) - np.uint32(first_rule)
+    while not lengths.all():
+        sides = np.where(compound, lengths[earlier], 1)
+        lengths = np.where(sides.all(axis=1), sides.sum(axis=1), 0).astype(np.uint32)
     return lengths
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
     """The token ids of symbols: all nonterminals are replaced by their pairs until none is left."""
+    if len(symbols) > len(rules) > 0:
+        # Many symbols share few rules, so each rule is expanded once.
+        size = expansion_lengths(rules, first_rule).astype(np.int64)
+        ids = expand(np.arange(first_rule, first_rule + len(rules), dtype=np.uint32), rules, first_rule)
+        tokens = Runs(np.arange(first_rule, dtype=np.uint32), np.arange(first_rule), np.ones(first_rule, np.int64))
+        return Runs.chained([tokens, Runs(ids, np.cumsum(size) - size, size)]).take(symbols)
     while len(symbols) and (compound := symbols >= first_rule).any():
         place = np.cumsum(1 + compound) - 1 - compound
         out = np.empty(len(symbols) + int(compound.sum()), np.uint32)
@@ -150,7 +178,7 @@ def _shards(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, sha
     gathered = 0
     for batch in batches:
         _, offsets = text_bytes(batch.column(1))
-        for a, b in row_runs(offsets):
+        for a, b in row_runs(offsets, RUN_BYTES):
             found = texts.encode([t or "" for t in batch.column(1).slice(a, b - a).to_pylist()])
             first = 0
             for k, document in enumerate(found):

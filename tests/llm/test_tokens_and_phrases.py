@@ -43,6 +43,43 @@ def test_encoder_gives_the_tokenizers_ids(tokenizer_file, name, plain_special):
         assert [x.tolist() for x in got] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_known_words_with_other_signs_are_not_encoded_again(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encoder = TextEncoder(f.read())
+    plain, read = Tokenizer.from_file(tokenizer_file), []
+
+    def counting(tokenizer):
+        def encode(texts, **options):
+            read.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+        return SimpleNamespace(encode_batch_fast=encode)
+
+    encoder.tokenizer, encoder.letters = counting(encoder.tokenizer), counting(getattr(encoder, "letters", None))
+    # Made-up words of letters, some beyond ASCII.
+    words = [a + b + c for a in ("zor", "quél", "Übr", "ñak") for b in ("ima", "ouß", "TEK") for c in ("", "s", "œn", "ly")]
+    for sign in ("", ",", "!!", "$$$", "'", ".\n"):
+        read.clear()
+        text = "so " + " ".join(w + sign for w in words) + " it's"
+        assert encoder.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert sign in ("", ".\n") or sum(map(len, read)) < 30
+
+
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(5)
+    tokens = (rng.random(60_000) ** 3 * 300).astype(np.uint32)
+    closes = np.arange(1, len(tokens) + 1) % 500 == 0
+    for first_rule in (300, 70_000):
+        rules, symbols = token_grammar.repair(tokens, closes, first_rule)
+        assert (token_grammar.expand(symbols, rules, first_rule) == tokens).all()
+        lengths = token_grammar.expansion_lengths(rules, first_rule)
+        assert [len(token_grammar.expand(np.array([first_rule + k], np.uint32), rules, first_rule)) for k in range(0, len(rules), 50)] \
+            == lengths[::50].tolist()
+        ends = np.cumsum(np.where(symbols < first_rule, 1, lengths[np.maximum(symbols, first_rule) - first_rule]))
+        inside = ends[:-1] % 500 != 0
+        pairs = np.stack([symbols[:-1], symbols[1:]], axis=1)[inside]
+        assert np.unique(pairs, axis=0, return_counts=True)[1].max() < token_grammar.LEAST_USES
+
+
 def test_grammar_round_trip_and_random_access():
     rng = np.random.default_rng(3)
     phrases = [rng.integers(0, 500, 12, dtype=np.uint32) for _ in range(5)]
