@@ -30,6 +30,11 @@ RUN_BYTES = 1 << 19
 FACTORS = 32
 NEIGHBOURS = 15
 THRESHOLD = 0.3
+# Singular vectors: how many more than needed are followed, the steps of a round, and the largest error, as a part of
+# the largest value. What a step adds below NOTHING_NEW is rounding.
+SPARE = 16
+KRYLOV_STEPS, KRYLOV_ROUNDS = 12, 30
+PRECISION, NOTHING_NEW = 1e-12, 1e-12
 
 # Character classes: characters listed together share one.
 CLASSES = [" ", "\n\t\r\v\f", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789",
@@ -66,6 +71,55 @@ def term_shares(column: pa.Array) -> Iterator[np.ndarray]:
         yield out
 
 
+def _new_directions(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Orthonormal columns for what ``block`` adds to the orthonormal columns of ``basis``."""
+    block = block / np.maximum(np.linalg.norm(block, axis=0), 1e-300)
+    left, size, _ = np.linalg.svd(block - basis @ (basis.T @ block), full_matrices=False)
+    left = left[:, size > NOTHING_NEW]
+    # What rounding left of the basis is taken out in a second pass.
+    return np.linalg.qr(left - basis @ (basis.T @ left))[0]
+
+
+def leading_directions(shares: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
+    """The right singular vectors of ``shares * weight`` with the largest values, by block Krylov steps.
+
+    At most ``count`` columns, fewer if the texts do not span as many. Only some
+    hundred vectors are held at a time: the matrix of all term products and its
+    full decomposition would take many times the memory of the sample.
+    """
+    terms, used = shares.shape[1], np.flatnonzero(shares.any(axis=0))
+    shares, weight = shares[:, used], weight[used, None]
+    parts = [slice(a, a + 256) for a in range(0, len(shares), 256)]
+
+    def to_texts(by_term: np.ndarray) -> np.ndarray:
+        return np.concatenate([shares[p].astype(np.float64) @ (weight * by_term) for p in parts])
+
+    def to_terms(by_text: np.ndarray) -> np.ndarray:
+        return weight * sum(shares[p].T.astype(np.float64) @ by_text[p] for p in parts)
+
+    block = to_terms(np.random.default_rng(0).standard_normal((len(shares), count + SPARE)))
+    basis, images = (np.empty((n, KRYLOV_STEPS * (count + SPARE))) for n in (len(used), len(shares)))
+    for _ in range(KRYLOV_ROUNDS):
+        size = 0
+        for _ in range(KRYLOV_STEPS):
+            block = _new_directions(block, basis[:, :size])
+            if not block.shape[1]:
+                break
+            new = slice(size, size + block.shape[1])
+            basis[:, new], images[:, new], size = block, to_texts(block), new.stop
+            block = to_terms(images[:, new])
+        values, mix = np.linalg.eigh(images[:, :size].T @ images[:, :size])
+        values, mix = values[::-1][:count], mix[:, ::-1][:, :count + SPARE]
+        block = basis[:, :size] @ mix
+        found = block[:, :count]
+        missed = to_terms(images[:, :size] @ mix[:, :count]) - found * values
+        if not size or np.linalg.norm(missed, axis=0).max() <= PRECISION * values[0]:
+            break
+    out = np.zeros((terms, found.shape[1]))
+    out[used] = found
+    return out
+
+
 class NeighbourVote:
     """Latent vectors and labels of the sample, and the projection that made them."""
 
@@ -73,10 +127,7 @@ class NeighbourVote:
         rows = len(shares)
         weight = np.log((1 + rows) / (1 + (shares > 0).sum(axis=0))) + 0.1
         weight[SHAPES + WORD_TERMS:] = 1.0
-        weighted = shares * weight
-        # The right singular vectors, from the small matrix of term products.
-        _, vectors = np.linalg.eigh(weighted.T @ weighted)
-        self.projection = (weight[:, None] * vectors[:, ::-1][:, :factors]).astype(np.float32)
+        self.projection = (weight[:, None] * leading_directions(shares, weight, factors)).astype(np.float32)
         self.labels = labels.astype(np.float32)
         self.neighbours = min(neighbours, rows)
         self.vectors = self.placed(shares)
@@ -120,12 +171,16 @@ def fit_votes(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
         chosen = part if chosen is None else chosen.unionByName(part)
     # At most two times sample_rows ids.
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    rows = (texts.select("label", "text").mapInArrow(_sample_shares, "label int, shares binary")
-            .orderBy("label", F.xxhash64("shares")).collect())
-    if not rows:
-        return None
-    shares = np.stack([np.frombuffer(r.shares, np.float16) for r in rows]).astype(np.float32)
-    return NeighbourVote(shares, np.array([r.label for r in rows]))
+    shares, found = _collected(texts.select("label", "text").mapInArrow(_sample_shares, "label int, shares binary"))
+    release_memory()
+    return NeighbourVote(shares, found) if len(found) else None
+
+
+def _collected(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's shares and labels, in the same order in every run, as rounding depends on it."""
+    rows = sample.withColumn("order", F.xxhash64("shares")).toArrow().sort_by([("label", "ascending"), ("order", "ascending")])
+    shares = text_bytes(rows["shares"])[0].view(np.float16).reshape(len(rows), TERMS)
+    return shares.astype(np.float32), rows["label"].to_numpy().copy()
 
 
 def quality_scores(docs: DataFrame, votes: NeighbourVote | None, text_col: str = "text",

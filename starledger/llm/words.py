@@ -53,7 +53,7 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def release_memory() -> None:
-    """Give what this worker has freed back to the machine; workers live on, and the next task may be another job's."""
+    """Give what this process has freed back to the machine; workers live on, and the next task may be another job's."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
     if trim:

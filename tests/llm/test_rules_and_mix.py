@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starledger.llm import html_text, license_rules, quality_rules, quality_vote, sanitise, source_mix
@@ -58,6 +60,32 @@ def test_votes_tell_shouting_from_prose(spark):
     assert quality_vote.quality_scores(documents(spark), votes, columns=["doc_id", "text"]).columns == ["doc_id", "text", "score"]
 
 
+def test_leading_directions_are_those_of_the_full_decomposition():
+    rng = np.random.default_rng(2)
+    shares = (rng.random((150, 90)) * (rng.random((150, 90)) < 0.3)).astype(np.float32)
+    shares[:, 7] = 0
+    weight = rng.random(90) + 0.1
+    for rows, rank in ((shares, 20), (np.repeat(shares[:6], 5, axis=0), 6), (shares * 0, 0)):
+        got = quality_vote.leading_directions(rows, weight, 20)
+        full = np.linalg.svd(rows * weight)[2][:rank].T
+        assert got.shape == (90, rank)
+        assert np.allclose(np.abs(got.T @ full), np.eye(rank), atol=1e-8)
+
+
+def test_votes_are_fitted_with_little_more_memory_than_the_sample_takes():
+    rng = np.random.default_rng(3)
+    kinds = rng.random((40, quality_vote.TERMS), np.float32)
+    shares = kinds[rng.integers(0, 40, 2 * quality_vote.SAMPLE_ROWS)]
+    shares *= rng.random((len(shares), 1), np.float32)
+    tracemalloc.start()
+    try:
+        quality_vote.NeighbourVote(shares, rng.integers(0, 2, len(shares)))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 3 * shares.nbytes
+
+
 def test_licences_by_sentence_rules(spark):
     grant = license_rules.SENTENCES["mitgrant"][0].replace("obtaining a copy ", "obtaining a copy\n * ")
     rows = [(1, f"/* Copyright (c) 2020 Some One\n * {grant}\n *\n * {license_rules.SENTENCES['mitnotice'][0]}\n */"),
